@@ -229,3 +229,73 @@ def segment_analysis_page(spark, root) -> DataFrame:
 # Sources.
 def load_tables_profile(spark, root) -> DataFrame:
     return table_profile(_t(spark, root))
+
+
+# Transaction feed.
+def account_activity_summary(spark, root) -> DataFrame:
+    from .operators import transactions
+
+    return transactions.account_activity_summary(_t(spark, root))
+
+
+def monthly_flows_by_country_segment(spark, root) -> DataFrame:
+    from .operators import transactions
+
+    return transactions.monthly_flows_by_country_segment(_t(spark, root))
+
+
+def top_accounts_by_activity(spark, root) -> DataFrame:
+    from .operators import transactions
+
+    return transactions.top_accounts_by_activity(_t(spark, root))
+
+
+def approx_active_accounts_by_month(spark, root) -> DataFrame:
+    from .operators import transactions
+
+    return transactions.approx_active_accounts_by_month(_t(spark, root))
+
+
+# Data quality.
+def check_integrity(spark, root) -> DataFrame:
+    from .operators import quality
+
+    return quality.check_integrity(_t(spark, root))
+
+
+# Sinks. Output goes below the cluster's shared folder (spark.checkpoint.dir).
+def _out(spark, job: str) -> str:
+    from .session import shared_dir
+
+    return f"{shared_dir(spark)}/vaultlens/{job}"
+
+
+def create_tables(spark, root) -> DataFrame:
+    from .sources import catalog
+
+    return catalog.create_tables(spark, "vaultlens_bank", _out(spark, "catalog"))
+
+
+def write_tables(spark, root) -> DataFrame:
+    from .sources import catalog
+
+    return catalog.write_tables(_t(spark, root), "vaultlens_copy", _out(spark, "write_tables"))
+
+
+def write_clustered(spark, root) -> DataFrame:
+    from .sources import catalog
+
+    return catalog.write_clustered(_t(spark, root), "vaultlens_clustered", _out(spark, "write_clustered"))
+
+
+def run_sql(spark, root) -> DataFrame:
+    """Example of caller SQL: deposits and loans of one segment per country, with a parameter."""
+    from .sources.sql import run_sql as run
+
+    query = (
+        "SELECT c.country, count(DISTINCT c.customer_id) AS customers, "
+        "count(a.account_id) AS accounts, sum(a.balance) AS balance "
+        "FROM customers c JOIN accounts a ON a.customer_id = c.customer_id "
+        "WHERE lower(trim(c.segment)) = ? AND a.balance > ? GROUP BY c.country"
+    )
+    return run(_t(spark, root), query, ["corporate", 0.0])
