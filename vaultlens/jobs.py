@@ -299,3 +299,38 @@ def run_sql(spark, root) -> DataFrame:
         "WHERE lower(trim(c.segment)) = ? AND a.balance > ? GROUP BY c.country"
     )
     return run(_t(spark, root), query, ["corporate", 0.0])
+
+
+def ingest_bank_tables(spark, root) -> DataFrame:
+    from .operators.ingest import ingest_bank_tables as ingest
+
+    return ingest(_t(spark, root), "vaultlens_curated", _out(spark, "curated"))
+
+
+# Synthetic data, sized from the given customers table (5000 customers = scale 1).
+def _scale(spark, root) -> float:
+    return max(1, _t(spark, root).customers.count()) / 5000.0
+
+
+def generate_customers(spark, root) -> DataFrame:
+    from .generation.synthetic import generate_customers as gen
+
+    return gen(spark, _t(spark, root).customers.count(), seed=42)
+
+
+def generate_branches(spark, root) -> DataFrame:
+    from .generation.synthetic import generate_branches as gen
+
+    return gen(spark, seed=42)
+
+
+def generate_statements(spark, root) -> DataFrame:
+    from .generation.synthetic import generate_statements as gen
+
+    return gen(spark, seed=42)
+
+
+def initialize_bank_database(spark, root) -> DataFrame:
+    from .generation.initialize import initialize_bank_database as init
+
+    return init(spark, "vaultlens_generated", _out(spark, "generated"), scale=_scale(spark, root), seed=42)
