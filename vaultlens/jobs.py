@@ -334,3 +334,32 @@ def initialize_bank_database(spark, root) -> DataFrame:
     from .generation.initialize import initialize_bank_database as init
 
     return init(spark, "vaultlens_generated", _out(spark, "generated"), scale=_scale(spark, root), seed=42)
+
+
+# Streaming over the transaction feed. State lives below the shared folder, one folder per
+# source, so a rerun on the same feed resumes and different feeds never mix.
+def _stream_dir(spark, root, job: str) -> str:
+    import hashlib
+
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    return _out(spark, f"streaming/{job}/{tag}")
+
+
+def _feed_files() -> str:
+    from .model import RAW_NAMES
+
+    return f"{RAW_NAMES['transactions']}.parquet"
+
+
+def transaction_stream_ingest(spark, root) -> DataFrame:
+    from .streaming.transactions import transaction_stream_ingest as ingest
+
+    d = _stream_dir(spark, root, "transaction_stream_ingest")
+    return ingest(spark, root, f"{d}/table", f"{d}/checkpoint", files=_feed_files())
+
+
+def transaction_daily_totals(spark, root) -> DataFrame:
+    from .streaming.transactions import transaction_daily_totals as totals
+
+    d = _stream_dir(spark, root, "transaction_daily_totals")
+    return totals(spark, root, f"{d}/snapshots", f"{d}/checkpoint", files=_feed_files())
