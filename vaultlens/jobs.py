@@ -363,3 +363,36 @@ def transaction_daily_totals(spark, root) -> DataFrame:
 
     d = _stream_dir(spark, root, "transaction_daily_totals")
     return totals(spark, root, f"{d}/snapshots", f"{d}/checkpoint", files=_feed_files())
+
+
+# Loan-default model, kept below the shared folder per data set.
+def _model_path(spark, root) -> str:
+    import hashlib
+
+    return _out(spark, f"models/default/{hashlib.sha1(root.encode()).hexdigest()[:12]}")
+
+
+def default_model_training(spark, root) -> DataFrame:
+    from .operators.default_model import train_default_model
+
+    return train_default_model(_t(spark, root), _model_path(spark, root))
+
+
+def default_model_scoring(spark, root) -> DataFrame:
+    from .operators.default_model import score_loans, train_default_model
+
+    t = _t(spark, root)
+    path = _model_path(spark, root)
+    try:
+        return score_loans(t, path)
+    except Exception as missing:
+        if "does not exist" not in str(missing) and "PATH_NOT_FOUND" not in str(missing):
+            raise
+        train_default_model(t, path)
+        return score_loans(t, path)
+
+
+def publish_dashboard_tables(spark, root) -> DataFrame:
+    from .plans.publish import publish_dashboard_tables as publish
+
+    return publish(_t(spark, root), "vaultlens_dashboard", _out(spark, "dashboard"))

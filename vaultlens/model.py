@@ -8,6 +8,7 @@ rates are fractions, ids are text. Curated tables (what ``create_tables`` declar
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
@@ -41,8 +42,24 @@ RAW_NAMES = {
 }
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "double": T.DoubleType(),
+    "int": T.IntegerType(),
+    "decimal(18,2)": T.DecimalType(18, 2),
+    "decimal(6,4)": T.DecimalType(6, 4),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A StructType from ``"name type, name type, ..."`` with the types of ``_TYPES``."""
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", spec):
+        name, kind = item.split()
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 
 # Raw exports, as the analytics jobs receive them.

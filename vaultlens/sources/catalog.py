@@ -44,22 +44,27 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
 
 
-def replace_table(df: DataFrame, database: str, name: str, location: str, writer=None) -> str:
-    """Replace ``database.name`` whole with ``df``; returns the new version's folder.
-
-    ``writer`` may lay the rows out (partitioning, sorting) before the write; it receives the
-    DataFrame and returns a ``DataFrameWriter``.
-    """
-    spark = df.sparkSession
+def write_version(df: DataFrame, location: str, name: str) -> str:
+    """Write ``df`` completely into a new version folder of table ``name``; returns the folder."""
     version = f"{location.rstrip('/')}/{name}/v_{uuid.uuid4().hex}"
-    w = writer(df) if writer else df.write
-    w.mode("error").format("parquet").save(version)
+    df.write.mode("error").format("parquet").save(version)
+    return version
+
+
+def point_table(spark: SparkSession, database: str, name: str, version: str) -> None:
+    """Make ``database.name`` read the given version folder (one catalog update)."""
     table = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
+
+
+def replace_table(df: DataFrame, database: str, name: str, location: str) -> str:
+    """Replace ``database.name`` whole with ``df``; returns the new version's folder."""
+    version = write_version(df, location, name)
+    point_table(df.sparkSession, database, name, version)
     return version
 
 
