@@ -88,7 +88,7 @@ def format_currency(spark, root) -> DataFrame:
 
 
 def format_percentage(spark, root) -> DataFrame:
-    loans = cleaning.distinct_loans(_t(spark, root).loans)
+    loans = cleaning.distinct_loans(_t(spark, root).loans, ["interest_rate"])
     return loans.select(
         "loan_id", "interest_rate", _format_percentage(F.col("interest_rate") * 100.0).alias("formatted")
     )

@@ -34,7 +34,7 @@ def deposit_totals(accounts: DataFrame) -> DataFrame:
 def loan_totals(loans: DataFrame) -> DataFrame:
     """One row over distinct loans: principal, defaulted principal and their counts."""
     bad = F.col("default_flag") == 1
-    return distinct_loans(loans).agg(
+    return distinct_loans(loans, ["loan_amount", "default_flag"]).agg(
         F.coalesce(F.sum("loan_amount"), F.lit(0.0)).alias("total_loans"),
         F.coalesce(F.sum(F.when(bad, F.col("loan_amount"))), F.lit(0.0)).alias("defaulted_amount"),
         F.count(F.lit(1)).alias("loan_count"),

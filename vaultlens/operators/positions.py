@@ -44,7 +44,7 @@ def account_positions(accounts: DataFrame) -> DataFrame:
 def loan_positions(loans: DataFrame) -> DataFrame:
     """Per borrower over distinct loans: loans, principal, non-null amounts and defaults."""
     return (
-        distinct_loans(loans)
+        distinct_loans(loans, ["customer_id", "loan_amount", "default_flag"])
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("num_loans"),

@@ -22,7 +22,7 @@ def sector_totals(loans: DataFrame) -> DataFrame:
     """Per canonical sector over distinct loans: counts, exposure and defaulted exposure."""
     bad = F.col("default_flag") == 1
     return (
-        distinct_loans(loans)
+        distinct_loans(loans, ["sector", "loan_amount", "default_flag"])
         .withColumn("sector", canonical_sector("sector"))
         .groupBy("sector")
         .agg(
@@ -196,7 +196,7 @@ def top_borrowers(t: Tables, k: int = 20) -> DataFrame:
     Per-borrower totals are a partial-then-final aggregate; only the k winners (a top-k, no full
     sort) meet the one-row book total.
     """
-    loans = distinct_loans(t.loans)
+    loans = distinct_loans(t.loans, ["customer_id", "loan_amount", "default_flag"])
     bad = F.col("default_flag") == 1
     per = loans.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("num_loans"),
@@ -224,7 +224,7 @@ def approx_loan_amount_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded-size summary per sector and returns values present in
     the data with a rank error of about n / accuracy, so a hot sector never gathers its rows.
     """
-    loans = distinct_loans(t.loans).where(F.col("loan_amount").isNotNull())
+    loans = distinct_loans(t.loans, ["sector", "loan_amount"]).where(F.col("loan_amount").isNotNull())
     q = F.percentile_approx("loan_amount", [0.5, 0.9, 0.99], accuracy)
     return (
         loans.withColumn("sector", canonical_sector("sector"))

@@ -32,7 +32,9 @@ def account_activity_summary(t: Tables) -> DataFrame:
     outflow, net flow and the first and last value dates."""
     f = _flows()
     return (
-        distinct_transactions(t.transactions.where(F.col("account_id").isNotNull()))
+        distinct_transactions(
+            t.transactions.where(F.col("account_id").isNotNull()), ["account_id", "amount", "transaction_date"]
+        )
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
@@ -54,7 +56,8 @@ def monthly_flows_by_country_segment(t: Tables) -> DataFrame:
     """
     per_account_month = (
         distinct_transactions(
-            t.transactions.where(F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull())
+            t.transactions.where(F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull()),
+            ["account_id", "transaction_date", "amount"],
         )
         .groupBy("account_id", month_of("transaction_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("net_amount"))
@@ -76,7 +79,7 @@ def monthly_flows_by_country_segment(t: Tables) -> DataFrame:
 def top_accounts_by_activity(t: Tables, k: int = 10) -> DataFrame:
     """The k accounts with the most distinct transactions (ties by account id) and their share
     of all distinct transactions with an account. A top-k, never a full sort."""
-    txns = distinct_transactions(t.transactions.where(F.col("account_id").isNotNull()))
+    txns = distinct_transactions(t.transactions.where(F.col("account_id").isNotNull()), ["account_id"])
     per = txns.groupBy("account_id").agg(F.count(F.lit(1)).alias("txn_count"))
     top = per.orderBy(F.desc("txn_count"), F.asc("account_id")).limit(k)
     total = per.agg(F.sum("txn_count").alias("total"))

@@ -27,11 +27,11 @@ PUBLISHED = (
 
 
 def deduplicated_once(t: Tables) -> Tables:
-    """The tables with repeats removed once and the lineage cut by a checkpoint.
+    """The tables with repeats removed once and materialized by a checkpoint.
 
-    The checkpointed frames keep their hash partitioning on the key, so the pages' own
-    deduplication finds the rows already clustered and adds no shuffle; eight pages then
-    share one deduplication per table instead of repeating it.
+    The eight pages then start from stored, repeat-free rows with a short lineage instead of
+    each re-reading and re-deduplicating the raw exports, and a lost executor recomputes
+    from the checkpoint rather than from the raw tables.
     """
     return t.with_(
         customers=distinct_customers(t.customers).checkpoint(),
