@@ -9,7 +9,7 @@ rates are fractions, ids are text. Curated tables (what ``create_tables`` declar
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -141,22 +141,49 @@ FOREIGN_KEYS = (
 TABLE_ORDER = ("customers", "accounts", "loans", "transactions", "branches", "statements")
 
 
-@dataclass(frozen=True)
-class Tables:
-    """The six bank tables as DataFrames, under their logical names."""
+def _table(name: str):
+    def get(self) -> DataFrame:
+        frame = self._frames.get(name)
+        if frame is None:
+            if self._opener is None:
+                raise AttributeError(f"table {name} was not given")
+            frame = self._frames[name] = self._opener(name)
+        return frame
+
+    return property(get, doc=f"The {name} table.")
 
-    customers: DataFrame
-    accounts: DataFrame
-    loans: DataFrame
-    transactions: DataFrame
-    branches: DataFrame
-    statements: DataFrame
+
+class Tables:
+    """The six bank tables as DataFrames, under their logical names.
+
+    Tables can be given directly or opened on first use through ``opener(name)``, so a job
+    that reads two tables never opens the other four.
+    """
+
+    def __init__(self, customers=None, accounts=None, loans=None, transactions=None, branches=None,
+                 statements=None, opener=None):
+        given = dict(customers=customers, accounts=accounts, loans=loans, transactions=transactions,
+                     branches=branches, statements=statements)
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._opener = opener
+        if opener is None and len(self._frames) != len(TABLE_ORDER):
+            missing = sorted(set(TABLE_ORDER) - set(self._frames))
+            raise TypeError(f"missing tables: {missing}")
+
+    customers = _table("customers")
+    accounts = _table("accounts")
+    loans = _table("loans")
+    transactions = _table("transactions")
+    branches = _table("branches")
+    statements = _table("statements")
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_ORDER]
 
     def with_(self, **changes) -> "Tables":
-        return replace(self, **changes)
+        """A copy with some tables replaced; the others are still opened on first use."""
+        frames = {**self._frames, **changes}
+        return Tables(**frames, opener=self._opener)
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ from ..functions.text import canonical_sector
 from ..model import Tables
 from .cleaning import distinct_loans, filter_customers
 from .positions import account_positions
+from .skew import skew_join
 
 CATEGORICAL = ["sector", "segment", "country"]
 NUMERIC = ["log_amount", "interest_rate", "num_deposit_accounts", "log_deposits"]
@@ -46,7 +47,7 @@ def loan_features(t: Tables) -> DataFrame:
     )
     borrowers = filter_customers(t.customers).select("customer_id", "segment", "country")
     deposits = account_positions(t.accounts).select("customer_id", "num_deposit_accounts", "deposits")
-    df = loans.join(borrowers, "customer_id", "left").join(deposits, "customer_id", "left")
+    df = skew_join(skew_join(loans, borrowers, "customer_id", "left"), deposits, "customer_id", "left")
     cols = [
         "loan_id",
         F.when(F.col("default_flag").isin(0, 1), F.col("default_flag").cast("double")).alias("label"),

@@ -3,8 +3,8 @@
 Tables are written in dependency order (customers before accounts and loans, accounts before
 transactions) and each child is validated against its parent *as written*, read back from the
 catalog, so the lineage of a child never re-runs its parent's pipeline. The child-parent
-checks are key joins; adaptive execution splits the partition of a very busy key (such as a
-settlement account) across several tasks.
+checks are key joins in which the rows of very busy keys (such as a settlement account) are
+joined by a bounded broadcast instead of through a single shuffle task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ..functions.text import (
 )
 from ..model import CURATED_NAMES, CURATED_SCHEMAS, PRIMARY_KEYS, RAW_NAMES, Tables
 from ..sources.catalog import ensure_database, replace_table
+from .skew import skew_join
 
 _CATEGORY = {
     ("customers", "country"): canonical_country,
@@ -66,8 +67,8 @@ def split_valid(df: DataFrame, table: str, parent: DataFrame | None) -> tuple[Da
     reason = _null_reason(df)
     if parent is not None:
         col, _, pcol = _PARENTS[table]
-        keys = parent.select(F.col(pcol).alias("_parent")).withColumn("_found", F.lit(True))
-        df = df.join(keys, df[col] == keys["_parent"], "left").drop("_parent")
+        keys = parent.select(F.col(pcol).alias(col)).withColumn("_found", F.lit(True))
+        df = skew_join(df, keys, col, "left")
         reason = F.coalesce(reason, F.when(F.col("_found").isNull(), F.lit(f"unknown {col}")))
     tagged = df.withColumn("_reason", reason).drop("_found")
     valid = tagged.where(F.col("_reason").isNull()).drop("_reason")

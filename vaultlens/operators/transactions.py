@@ -94,14 +94,23 @@ def top_accounts_by_activity(t: Tables, k: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
-def approx_active_accounts_by_month(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Per month: an estimate of distinct active accounts (HyperLogLog++, relative error ``rsd``).
+def active_account_sketches(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Per month: a HyperLogLog sketch of the accounts with any transaction.
 
     Repeated rows cannot change a distinct count, so no deduplication shuffle is needed; each
-    map task keeps one fixed-size sketch per month.
+    map task keeps one fixed-size sketch per month. Sketches of different periods or data
+    sets merge with ``hll_union_agg``, so they can be stored and rolled up later.
     """
     return (
         t.transactions.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy(month_of("transaction_date").alias("month"))
-        .agg(F.approx_count_distinct("account_id", rsd).alias("approx_active_accounts"))
+        .agg(F.hll_sketch_agg("account_id", lg_config_k).alias("sketch"))
+    )
+
+
+def approx_active_accounts_by_month(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Per month: an estimate of distinct active accounts (relative standard error about
+    1.04 / sqrt(2 ** lg_config_k), 0.8 % at the default)."""
+    return active_account_sketches(t, lg_config_k).select(
+        "month", F.hll_sketch_estimate("sketch").alias("approx_active_accounts")
     )

@@ -58,8 +58,11 @@ def read_table(spark: SparkSession, path: str, table: str, format: str = "parque
 
 
 def load_tables(spark: SparkSession, path: str, format: str = "parquet") -> Tables:
-    """Open the six raw tables under ``path``. Nothing is cleaned or deduplicated here."""
-    return Tables(**{t: read_table(spark, path, t, format) for t in TABLE_ORDER})
+    """The six raw tables under ``path``, each opened (and its schema checked) on first use.
+
+    Nothing is cleaned or deduplicated here.
+    """
+    return Tables(opener=lambda t: read_table(spark, path, t, format))
 
 
 def tables_from_catalog(spark: SparkSession, database: str, names: dict[str, str] | None = None) -> Tables:
