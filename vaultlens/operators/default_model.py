@@ -73,7 +73,7 @@ def _pipeline() -> Pipeline:
     numeric = VectorAssembler(inputCols=NUMERIC + ["amount_missing", "rate_missing"], outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["numeric_scaled"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50)
     return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
 
 

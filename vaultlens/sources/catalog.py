@@ -23,22 +23,26 @@ def _ddl(schema) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION '{location.rstrip('/')}/database'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> DataFrame:
+def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
     """Create the six bank tables with fixed schemas if absent, and list their columns.
 
-    Idempotent: existing tables and their rows are left as they are. Returns one row per
-    table and column: table_name, column_name, ordinal (1-based) and data_type.
+    Each table is a Parquet table in its own folder below ``location``; a table that exists
+    (in the catalog, or as a folder left by an earlier session) keeps its rows. Returns one
+    row per table and column: table_name, column_name, ordinal (1-based) and data_type.
     """
     ensure_database(spark, database, location)
     rows = []
     for t in TABLE_ORDER:
         name = CURATED_NAMES[t]
         schema = CURATED_SCHEMAS[t]
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
+        folder = f"{location.rstrip('/')}/tables/{name}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet LOCATION '{folder}'"
+        )
         for i, c in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, c.name, i, c.dataType))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
@@ -46,7 +50,7 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
 
 def write_version(df: DataFrame, location: str, name: str) -> str:
     """Write ``df`` completely into a new version folder of table ``name``; returns the folder."""
-    version = f"{location.rstrip('/')}/{name}/v_{uuid.uuid4().hex}"
+    version = f"{location.rstrip('/')}/versions/{name}/v_{uuid.uuid4().hex}"
     df.write.mode("error").format("parquet").save(version)
     return version
 
