@@ -189,9 +189,14 @@ def country_performance(
     balance per loan and each loan per account; it is computed from per-customer counts.
     The segment filter never reduces the branch cost.
     """
-    grouped = positions_detail(t, country, segment).groupBy("country").agg(*_group_measures(fanout))
+    return country_performance_from(positions_detail(t, country, segment), t.branches, fanout)
+
+
+def country_performance_from(detail: DataFrame, branches: DataFrame, fanout: bool = False) -> DataFrame:
+    """The country breakdown from per-customer positions (``positions_detail``)."""
+    grouped = detail.groupBy("country").agg(*_group_measures(fanout))
     return (
-        attach_branch_costs(with_default_rates(grouped), t.branches)
+        attach_branch_costs(with_default_rates(grouped), branches)
         .select(*COUNTRY_COLUMNS)
         .orderBy(F.desc("total_deposits"), F.asc_nulls_first("country"))
     )
@@ -202,7 +207,12 @@ def segment_performance(
 ) -> DataFrame:
     """Per canonical customer segment: the country measures plus average deposit (per deposit
     account with a balance) and average loan (per loan with an amount), NULL when empty."""
-    grouped = positions_detail(t, country, segment).groupBy("segment").agg(*_group_measures(fanout))
+    return segment_performance_from(positions_detail(t, country, segment), fanout)
+
+
+def segment_performance_from(detail: DataFrame, fanout: bool = False) -> DataFrame:
+    """The segment breakdown from per-customer positions (``positions_detail``)."""
+    grouped = detail.groupBy("segment").agg(*_group_measures(fanout))
     return with_default_rates(grouped).withColumns(
         {
             "avg_deposit": F.try_divide(F.col("total_deposits"), F.col("_deposit_balances").cast("double")),

@@ -38,11 +38,17 @@ def sector_exposure(t: Tables) -> DataFrame:
     """Per sector: loan_count, total_exposure, defaulted_exposure, defaulted_count, default_rate
     (by count) and exposure_pct (share of all exposure, NULL when that is 0), unrounded,
     largest exposure first."""
-    return _sector_rows(t).orderBy(F.desc("total_exposure"), F.asc_nulls_first("sector"))
+    return ordered_sectors(sector_rows(t.loans))
 
 
-def _sector_rows(t: Tables) -> DataFrame:
-    per = sector_totals(t.loans)
+def ordered_sectors(rows: DataFrame) -> DataFrame:
+    """Sector rows, largest exposure first, then by sector."""
+    return rows.orderBy(F.desc("total_exposure"), F.asc_nulls_first("sector"))
+
+
+def sector_rows(loans: DataFrame) -> DataFrame:
+    """The unordered rows of sector_exposure: a handful of rows, one per sector."""
+    per = sector_totals(loans)
     total = F.sum("total_exposure").over(Window.partitionBy())
     return (
         per.withColumns(
@@ -64,13 +70,18 @@ def _sector_rows(t: Tables) -> DataFrame:
 
 
 def loan_book(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
-    """One row: book totals and counts, the Herfindahl index and its concentration score.
+    """One row: book totals and counts, the Herfindahl index and its concentration score."""
+    return book_from_sectors(sector_rows(t.loans), p)
+
+
+def book_from_sectors(sectors: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The one-row loan book summed from the sector rows.
 
     hhi is the sum of squared sector shares (0 to 10000), NULL without loans; the score is
     hhi / 10000 x 10, or the maximum 10 when there are no loans at all. When loans exist but
     no amount is positive, every share is undefined and both are 0.
     """
-    agg = _sector_rows(t).agg(
+    agg = sectors.agg(
         F.coalesce(F.sum("total_exposure"), F.lit(0.0)).alias("total_loans"),
         F.coalesce(F.sum("defaulted_exposure"), F.lit(0.0)).alias("defaulted_amount"),
         F.coalesce(F.sum("loan_count"), F.lit(0)).cast("long").alias("loan_count"),
@@ -126,7 +137,12 @@ def sector_concentration(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def risk_inputs(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """One row: deposits, the loan book and the rounded npl, ldr and rate-by-value inputs."""
-    return side_by_side(deposit_totals(t.accounts), loan_book(t, p)).withColumns(
+    return risk_inputs_from(deposit_totals(t.accounts), loan_book(t, p))
+
+
+def risk_inputs_from(deposits: DataFrame, book: DataFrame) -> DataFrame:
+    """The risk inputs from the one-row deposit total and loan book."""
+    return side_by_side(deposits, book).withColumns(
         {"npl": npl_expr(), "ldr": ldr_expr(), "rate_by_value": rate_by_value_expr()}
     )
 
@@ -168,7 +184,12 @@ def risk_index(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 def risk_chart_components(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """The four scores as charted on the risk page: liquidity measured from an ideal of 90 and a
     constant concentration of 10, so they need not add up to the index."""
-    scores = risk_inputs(t, p).select(
+    return chart_from(risk_inputs(t, p), p)
+
+
+def chart_from(inputs: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The charted components from the one-row risk inputs."""
+    scores = inputs.select(
         F.least(F.col("npl") * p.npl_slope, F.lit(p.npl_cap)).alias("npl"),
         F.least(F.abs(F.col("ldr") - p.ldr_chart_ideal) * p.ldr_slope, F.lit(p.ldr_cap)).alias("liquidity"),
         F.least(F.col("rate_by_value") * p.default_slope, F.lit(p.default_cap)).alias("default"),
@@ -179,8 +200,13 @@ def risk_chart_components(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def risk_overview(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """One row: rate by value, NPL ratio, risk index and risk level."""
+    return risk_overview_from(risk_inputs(t, p), p)
+
+
+def risk_overview_from(inputs: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The headline risk row from the one-row risk inputs."""
     return (
-        with_risk_index(risk_inputs(t, p), p)
+        with_risk_index(inputs, p)
         .select(
             "rate_by_value",
             F.col("npl").alias("npl_ratio"),

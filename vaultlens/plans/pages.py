@@ -39,9 +39,13 @@ class Page:
 
 
 def _overview_row(t: Tables, p: Params) -> DataFrame:
-    base = side_by_side(
-        deposit_totals(t.accounts), loan_book(t, p), trailing_totals(t.statements, p.trailing_months)
+    return _overview_row_from(
+        deposit_totals(t.accounts), loan_book(t, p), trailing_totals(t.statements, p.trailing_months), p
     )
+
+
+def _overview_row_from(deposits: DataFrame, book: DataFrame, trailing: DataFrame, p: Params) -> DataFrame:
+    base = side_by_side(deposits, book, trailing)
     return with_risk_index(
         with_balance_sheet(base, p).withColumns(
             {"npl": npl_expr(), "ldr": ldr_expr(), "rate_by_value": rate_by_value_expr()}
@@ -56,8 +60,17 @@ def bank_overview(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
     One plan with three scans (accounts, loans, statements), each reduced to one row.
     """
+    return overview_from_row(_overview_row(t, p), p)
+
+
+def bank_overview_from(deposits: DataFrame, book: DataFrame, trailing: DataFrame, p: Params = DEFAULT_PARAMS):
+    """The overview from the one-row deposit total, loan book and trailing P&L totals."""
+    return overview_from_row(_overview_row_from(deposits, book, trailing, p), p)
+
+
+def overview_from_row(row: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
     return (
-        _overview_row(t, p)
+        row
         .select(
             "total_assets",
             "total_deposits",
@@ -91,7 +104,12 @@ def score_texts(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def sector_report(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Sector exposure for display: counts, exposure, default rate, share, text and a risk band."""
-    return sector_exposure(t).select(
+    return sector_report_from(sector_exposure(t), p)
+
+
+def sector_report_from(exposure: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The display table from sector exposure rows."""
+    return exposure.select(
         "sector",
         "loan_count",
         "total_exposure",
@@ -109,7 +127,12 @@ def country_report(
     t: Tables, country: str | None = None, segment: str | None = None, fanout: bool = False
 ) -> DataFrame:
     """The country breakdown for display, money and rates also as text, largest deposits first."""
-    return country_performance(t, country, segment, fanout).select(
+    return country_report_from(country_performance(t, country, segment, fanout))
+
+
+def country_report_from(performance: DataFrame) -> DataFrame:
+    """The display table from country breakdown rows."""
+    return performance.select(
         "country",
         "num_customers",
         "num_accounts",
@@ -128,7 +151,12 @@ def segment_report(
     t: Tables, country: str | None = None, segment: str | None = None, fanout: bool = False
 ) -> DataFrame:
     """The segment breakdown for display; a missing average prints as ``$0.00``."""
-    return segment_performance(t, country, segment, fanout).select(
+    return segment_report_from(segment_performance(t, country, segment, fanout))
+
+
+def segment_report_from(performance: DataFrame) -> DataFrame:
+    """The display table from segment breakdown rows."""
+    return performance.select(
         "segment",
         "num_customers",
         "num_accounts",
