@@ -142,8 +142,8 @@ def risk_inputs(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def risk_inputs_from(deposits: DataFrame, book: DataFrame) -> DataFrame:
     """The risk inputs from the one-row deposit total and loan book."""
-    return side_by_side(deposits, book).withColumns(
-        {"npl": npl_expr(), "ldr": ldr_expr(), "rate_by_value": rate_by_value_expr()}
+    return side_by_side(deposits, book).select(
+        "*", npl_expr().alias("npl"), ldr_expr().alias("ldr"), rate_by_value_expr().alias("rate_by_value")
     )
 
 
@@ -154,23 +154,18 @@ def with_risk_index(df: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
     between 80 and 100 scores 0.
     """
     ldr = F.col("ldr")
-    return df.withColumns(
-        {
-            "npl_score": F.least(F.col("npl") * p.npl_slope, F.lit(p.npl_cap)),
-            "ldr_score": F.least(
-                F.greatest(F.lit(p.ldr_low) - ldr, ldr - F.lit(p.ldr_high), F.lit(0.0)) * p.ldr_slope,
-                F.lit(p.ldr_cap),
-            ),
-            "default_score": F.least(F.col("rate_by_value") * p.default_slope, F.lit(p.default_cap)),
-        }
-    ).withColumn(
-        "risk_index",
-        round2(
-            F.least(
-                F.col("npl_score") + F.col("ldr_score") + F.col("default_score") + F.col("concentration_score"),
-                F.lit(100.0),
-            )
-        ),
+    npl_score = F.least(F.col("npl") * p.npl_slope, F.lit(p.npl_cap))
+    ldr_score = F.least(
+        F.greatest(F.lit(p.ldr_low) - ldr, ldr - F.lit(p.ldr_high), F.lit(0.0)) * p.ldr_slope, F.lit(p.ldr_cap)
+    )
+    default_score = F.least(F.col("rate_by_value") * p.default_slope, F.lit(p.default_cap))
+    total = npl_score + ldr_score + default_score + F.col("concentration_score")
+    return df.select(
+        "*",
+        npl_score.alias("npl_score"),
+        ldr_score.alias("ldr_score"),
+        default_score.alias("default_score"),
+        round2(F.least(total, F.lit(100.0))).alias("risk_index"),
     )
 
 
@@ -205,14 +200,11 @@ def risk_overview(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def risk_overview_from(inputs: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """The headline risk row from the one-row risk inputs."""
-    return (
-        with_risk_index(inputs, p)
-        .select(
-            "rate_by_value",
-            F.col("npl").alias("npl_ratio"),
-            "risk_index",
-        )
-        .withColumn("risk_level", risk_level("risk_index", p))
+    return with_risk_index(inputs, p).select(
+        "rate_by_value",
+        F.col("npl").alias("npl_ratio"),
+        "risk_index",
+        risk_level("risk_index", p).alias("risk_level"),
     )
 
 

@@ -6,6 +6,7 @@ named DataFrames that a caller can show or store (``publish_dashboard_tables`` s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -32,10 +33,18 @@ from ..operators.statements import monthly_performance, period_summary, trailing
 
 @dataclass
 class Page:
-    """A page's main table and its side outputs."""
+    """A page's main table and its side outputs.
+
+    Side outputs are built on first access, so a caller that needs only the main table does
+    not pay for planning the others.
+    """
 
     main: DataFrame
-    side: dict[str, DataFrame] = field(default_factory=dict)
+    builders: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+
+    @property
+    def side(self) -> dict[str, DataFrame]:
+        return {name: build() for name, build in self.builders.items()}
 
 
 def _overview_row(t: Tables, p: Params) -> DataFrame:
@@ -69,22 +78,21 @@ def bank_overview_from(deposits: DataFrame, book: DataFrame, trailing: DataFrame
 
 
 def overview_from_row(row: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
-    return (
-        row
-        .select(
-            "total_assets",
-            "total_deposits",
-            "net_profit",
-            roa_expr().alias("roa"),
-            roe_expr().alias("roe"),
-            nim_expr().alias("nim"),
-            cir_expr().alias("cir"),
-            "risk_index",
-        )
-        .withColumn("risk_level", risk_level("risk_index", p))
-        .withColumn("health_score", health_score("risk_index"))
-        .withColumn("health_status", health_status("health_score", p))
-        .withColumn("efficiency_status", efficiency_status("cir", p))
+    cir = cir_expr()
+    health = health_score("risk_index")
+    return row.select(
+        "total_assets",
+        "total_deposits",
+        "net_profit",
+        roa_expr().alias("roa"),
+        roe_expr().alias("roe"),
+        nim_expr().alias("nim"),
+        cir.alias("cir"),
+        "risk_index",
+        risk_level("risk_index", p).alias("risk_level"),
+        health.alias("health_score"),
+        health_status(health, p).alias("health_status"),
+        efficiency_status(cir, p).alias("efficiency_status"),
     )
 
 
@@ -177,7 +185,7 @@ def financial_performance_page(t: Tables, start=None, end=None) -> Page:
     """Monthly P&L of the chosen period, with the period summary row as a side output."""
     return Page(
         monthly_performance(t.statements, start, end),
-        {"period_summary": period_summary(t.statements, start, end)},
+        {"period_summary": lambda: period_summary(t.statements, start, end)},
     )
 
 
@@ -185,7 +193,7 @@ def risk_page(t: Tables, p: Params = DEFAULT_PARAMS) -> Page:
     """Headline credit-risk row, with the sector report and the charted components as side outputs."""
     return Page(
         risk_overview(t, p),
-        {"sector_report": sector_report(t, p), "risk_chart_components": risk_chart_components(t, p)},
+        {"sector_report": lambda: sector_report(t, p), "risk_chart_components": lambda: risk_chart_components(t, p)},
     )
 
 
@@ -193,5 +201,5 @@ def segment_analysis_page(t: Tables, country: str | None = None, segment: str |
     """Country report rows under optional filters, with the segment report as a side output."""
     return Page(
         country_report(t, country, segment, fanout=False),
-        {"segment_report": segment_report(t, country, segment, fanout=False)},
+        {"segment_report": lambda: segment_report(t, country, segment, fanout=False)},
     )
