@@ -66,15 +66,17 @@ def loan_features(t: Tables) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
     numeric = VectorAssembler(inputCols=NUMERIC + ["amount_missing", "rate_missing"], outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["numeric_scaled"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=25)
+    return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
 def train_default_model(t: Tables, model_path: str) -> DataFrame:
