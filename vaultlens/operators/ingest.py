@@ -62,23 +62,25 @@ def _null_reason(df: DataFrame) -> Column:
     return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in df.columns], F.lit(None))
 
 
-def split_valid(df: DataFrame, table: str, parent: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Split curated rows into (valid, quarantined with a reason)."""
+def tag_rows(df: DataFrame, table: str, parent: DataFrame | None) -> DataFrame:
+    """Curated rows with ``_reason``: why a row is rejected, or NULL for a row to write."""
     reason = _null_reason(df)
     if parent is not None:
         col, _, pcol = _PARENTS[table]
         keys = parent.select(F.col(pcol).alias(col)).withColumn("_found", F.lit(True))
         df = skew_join(df, keys, col, "left")
         reason = F.coalesce(reason, F.when(F.col("_found").isNull(), F.lit(f"unknown {col}")))
-    tagged = df.withColumn("_reason", reason).drop("_found")
-    valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.where(F.col("_reason").isNotNull()).select(
-        F.lit(table).alias("table_name"),
+    return df.withColumn("_reason", reason).drop("_found")
+
+
+def quarantine_rows(tagged: DataFrame, table: str) -> DataFrame:
+    """Rejected rows as (table_name, record_key, reason, record as JSON)."""
+    return tagged.where(F.col("_reason").isNotNull()).select(
+        F.lit(RAW_NAMES[table]).alias("table_name"),
         F.col(PRIMARY_KEYS[table]).cast("string").alias("record_key"),
         F.col("_reason").alias("reason"),
         F.to_json(F.struct(*[c for c in tagged.columns if c != "_reason"])).alias("record"),
     )
-    return valid, bad
 
 
 def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
@@ -89,40 +91,40 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
     per input table: rows_read, duplicates_dropped, rows_quarantined, rows_written, where
     rows_read = duplicates_dropped + rows_quarantined + rows_written. Rerunning replaces the
     curated tables and the quarantine whole.
+
+    Each table is deduplicated, validated and tagged once; the tagged rows are checkpointed to
+    the shared folder, and both the curated table and its quarantine are written from that
+    checkpoint, so the work is not repeated for the two outputs.
     """
     spark = t.customers.sparkSession
     ensure_database(spark, database, location)
-    stats = []
     rejected = []
     for tb in INGEST_ORDER:
-        raw = getattr(t, tb)
-        distinct = raw.dropDuplicates([PRIMARY_KEYS[tb]])
         parent = None
         if tb in _PARENTS:
             parent = spark.table(f"{database}.{CURATED_NAMES[_PARENTS[tb][1]]}")
-        valid, bad = split_valid(curated_columns(distinct, tb), tb, parent)
-        replace_table(valid, database, CURATED_NAMES[tb], location)
-        written = spark.table(f"{database}.{CURATED_NAMES[tb]}")
-        stats.append((tb, raw, distinct, written))
-        rejected.append(bad)
+        tagged = tag_rows(curated_columns(getattr(t, tb).distinct(), tb), tb, parent).checkpoint()
+        replace_table(tagged.where(F.col("_reason").isNull()).drop("_reason"), database, CURATED_NAMES[tb], location)
+        rejected.append(quarantine_rows(tagged, tb))
     replace_table(reduce(DataFrame.unionByName, rejected), database, "quarantine", location)
-    quarantine = spark.table(f"{database}.quarantine")
-    q_counts = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    quarantined = spark.table(f"{database}.quarantine").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_quarantined")
+    )
     rows = [
-        raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        .select(F.lit(tb).alias("_t"), F.lit(RAW_NAMES[tb]).alias("table_name"), "rows_read")
-        .join(distinct.agg(F.count(F.lit(1)).alias("_distinct")).withColumn("_t", F.lit(tb)), "_t")
-        .join(written.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("_t", F.lit(tb)), "_t")
-        for tb, raw, distinct, written in stats
-    ]
-    out = reduce(DataFrame.unionByName, rows)
-    return (
-        out.join(q_counts.withColumnRenamed("table_name", "_t"), "_t", "left")
-        .select(
-            "table_name",
-            "rows_read",
-            (F.col("rows_read") - F.col("_distinct")).alias("duplicates_dropped"),
-            F.coalesce(F.col("rows_quarantined"), F.lit(0)).alias("rows_quarantined"),
-            "rows_written",
+        getattr(t, tb).agg(
+            F.lit(RAW_NAMES[tb]).alias("table_name"),
+            F.count(F.lit(1)).alias("rows_read"),
+            F.lit(spark.table(f"{database}.{CURATED_NAMES[tb]}").count()).alias("rows_written"),
         )
+        for tb in INGEST_ORDER
+    ]
+    counts = reduce(DataFrame.unionByName, rows).join(quarantined, "table_name", "left").fillna(
+        {"rows_quarantined": 0}
+    )
+    return counts.select(
+        "table_name",
+        "rows_read",
+        (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_written")).alias("duplicates_dropped"),
+        "rows_quarantined",
+        "rows_written",
     )
