@@ -72,3 +72,33 @@ def test_format_id_grows_past_width(spark):
 @pytest.mark.parametrize("x,expected", [(float("nan"), "$0.00")])
 def test_nan_formats_as_zero(spark, x, expected):
     assert values(spark, format_currency, [x]) == [expected]
+
+
+def _currency_rule(v):
+    """The display rule written out in plain Python, for comparison."""
+    import math
+
+    import numpy as np
+
+    if v is None or math.isnan(v):
+        v = 0.0
+    for scale, suffix in ((1e9, "B"), (1e6, "M"), (1e3, "K")):
+        if v >= scale:
+            return "$" + "%.2f" % (np.rint(v / scale * 100) / 100) + suffix
+    return "$" + "%.2f" % (np.rint(v * 100) / 100)
+
+
+def test_format_currency_matches_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    seen = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.one_of(st.none(), st.floats(min_value=-1e13, max_value=1e13, allow_nan=False)))
+    def collect(v):
+        seen.append(v)
+
+    collect()
+    got = values(spark, format_currency, seen)
+    assert got == [_currency_rule(v) for v in seen]

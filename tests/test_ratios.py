@@ -125,3 +125,21 @@ def test_repeats_and_dirty_categories(spark):
     assert one(risk.default_rate(t)) == {"rate_by_count": 50.0, "rate_by_value": 25.0}
     sectors = {r["sector"]: r["loan_count"] for r in risk.sector_exposure(t).collect()}
     assert sectors == {"Real Estate": 1, "Energy": 1}
+
+
+def test_rate_bands_use_whole_basis_points(spark):
+    from build import D
+
+    t = tables(
+        spark,
+        customers=[("C1", "Peru", "retail", D(2020, 1, 1))],
+        loans=[
+            ("L1", "C1", "Retail", 10.0, 0.12, 1),
+            ("L2", "C1", "Retail", 10.0, 0.1399, 0),
+            ("L3", "C1", "Retail", 10.0, 0.14, 0),
+            ("L4", "C9", "Retail", 10.0, None, 0),
+        ],
+    )
+    rows = {(r["segment"], r["rate_band_pct"]): (r["num_loans"], r["default_rate"]) for r in
+            risk.default_rate_by_rate_band(t).collect()}
+    assert rows == {("retail", 12.0): (2, 50.0), ("retail", 14.0): (1, 0.0), (None, None): (1, 0.0)}

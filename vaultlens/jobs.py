@@ -396,3 +396,18 @@ def publish_dashboard_tables(spark, root) -> DataFrame:
     from .plans.publish import publish_dashboard_tables as publish
 
     return publish(_t(spark, root), "vaultlens_dashboard", _out(spark, "dashboard"))
+
+
+# Further views of the same data.
+def active_account_sketches(spark, root) -> DataFrame:
+    from .operators import transactions
+
+    return transactions.active_account_sketches(_t(spark, root))
+
+
+def default_rate_by_rate_band(spark, root) -> DataFrame:
+    return risk.default_rate_by_rate_band(_t(spark, root))
+
+
+def customer_cohorts(spark, root) -> DataFrame:
+    return positions.customer_cohorts(_t(spark, root))

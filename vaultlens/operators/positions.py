@@ -56,7 +56,8 @@ def loan_positions(loans: DataFrame) -> DataFrame:
 
 
 def positions_detail(t: Tables, country: str | None = None, segment: str | None = None) -> DataFrame:
-    """Kept customers with every per-customer measure the breakdowns need (0 where absent)."""
+    """Kept customers (with join_date) and every per-customer measure the breakdowns need,
+    0 where absent."""
     zero = {
         "num_accounts": 0,
         "num_deposit_accounts": 0,
@@ -240,3 +241,22 @@ def group_default_rates(t: Tables) -> DataFrame:
     return with_default_rates(grouped).select(
         "country", "num_loans", "defaulted_loans", "total_loans", "default_rate", "defaults_per_100_lent"
     )
+
+
+def customer_cohorts(t: Tables) -> DataFrame:
+    """Per join year: customers, accounts, deposits, loans, principal and the default rate by
+    count, to follow how newer customers perform. Customers without a join date form a NULL
+    cohort. Built on the per-customer positions, so accounts and loans are aggregated per
+    customer before the join."""
+    detail = positions_detail(t).withColumn("join_year", F.year("join_date"))
+    grouped = detail.groupBy("join_year").agg(
+        F.count(F.lit(1)).alias("num_customers"),
+        F.sum("num_accounts").alias("num_accounts"),
+        F.sum("deposits").alias("total_deposits"),
+        F.sum("num_loans").alias("num_loans"),
+        F.sum("loan_total").alias("total_loans"),
+        F.sum("defaulted_loans").alias("defaulted_loans"),
+    )
+    return grouped.withColumn("default_rate", safe_pct(F.col("defaulted_loans"), F.col("num_loans"))).orderBy(
+        F.asc_nulls_first("join_year")
+    )

@@ -256,3 +256,39 @@ def approx_loan_amount_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def default_rate_by_rate_band(t: Tables, band_width: float = 0.02) -> DataFrame:
+    """Per borrower segment and interest-rate band: loans, defaults, principal and default rate.
+
+    Checks that pricing tracks risk: defaults should rise with the rate. Bands are
+    ``band_width`` wide (2 percentage points by default) and labelled by their lower edge in
+    percent; loans without a rate form a NULL band, loans of unknown customers a NULL segment.
+    Over distinct loans; the loans are aggregated per customer and band before they meet the
+    customers, so no borrower becomes a hot key.
+    """
+    from .cleaning import filter_customers
+
+    loans = distinct_loans(t.loans, ["customer_id", "interest_rate", "loan_amount", "default_flag"])
+    # Rates carry 4 decimals: band on whole basis points so 0.12 is not read as 0.11999...
+    width_bp = int(round(band_width * 10000))
+    bp = F.round(F.col("interest_rate") * 10000).cast("long")
+    band = (F.floor(bp / width_bp) * width_bp / 100.0).cast("double")
+    per_customer = loans.groupBy("customer_id", band.alias("rate_band_pct")).agg(
+        F.count(F.lit(1)).alias("num_loans"),
+        F.count_if(F.col("default_flag") == 1).alias("defaulted_loans"),
+        F.coalesce(F.sum("loan_amount"), F.lit(0.0)).alias("total_loans"),
+    )
+    segments = filter_customers(t.customers).select("customer_id", "segment")
+    grouped = (
+        per_customer.join(segments, "customer_id", "left")
+        .groupBy("segment", "rate_band_pct")
+        .agg(
+            F.sum("num_loans").alias("num_loans"),
+            F.sum("defaulted_loans").alias("defaulted_loans"),
+            F.sum("total_loans").alias("total_loans"),
+        )
+    )
+    return grouped.withColumn("default_rate", safe_pct(F.col("defaulted_loans"), F.col("num_loans"))).orderBy(
+        F.asc_nulls_first("segment"), F.asc_nulls_first("rate_band_pct")
+    )
