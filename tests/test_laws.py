@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultlens.functions.numeric import share_of_total
-from vaultlens.operators import balance, positions, risk, transactions
+from vaultlens.operators import balance, cleaning, positions, risk, transactions
 from vaultlens.plans import pages
 from vaultlens.sources.tables import load_tables
 
@@ -34,8 +34,10 @@ def test_breakdowns_add_up(t):
     assert by_country[0] == pytest.approx(per_customer[0]) == pytest.approx(by_segment[0])
     assert by_country[1] == pytest.approx(per_customer[1]) == pytest.approx(by_segment[1])
     bank = balance.balance_sheet(t).first()
-    # Customer breakdowns leave out accounts and loans of unknown customers, never add to them.
-    assert per_customer[0] <= bank["total_deposits"] + 1e-6 or per_customer[0] == pytest.approx(bank["total_deposits"])
+    # The bank total also counts deposit accounts of owners missing from the customer list.
+    orphans = cleaning.deposit_accounts(t.accounts).join(t.customers, "customer_id", "left_anti")
+    orphan_total = orphans.agg(F.coalesce(F.sum("balance"), F.lit(0.0))).first()[0]
+    assert per_customer[0] + orphan_total == pytest.approx(bank["total_deposits"])
 
 
 def test_scores_in_range(t):
