@@ -20,12 +20,27 @@ from ..functions.text import (
 )
 
 
+UNIQUE_KEY = "vaultlens.unique_key"
+
+
+def has_unique_key(df: DataFrame, key: str) -> bool:
+    """Whether the key column is marked as unique (curated tables carry the mark)."""
+    return bool(df.schema[key].metadata.get(UNIQUE_KEY, False))
+
+
+def mark_unique_key(df: DataFrame, key: str) -> DataFrame:
+    """Mark ``key`` as holding no repeats, so deduplication of this frame is skipped."""
+    return df.withMetadata(key, {**df.schema[key].metadata, UNIQUE_KEY: True})
+
+
 def distinct_customers(customers: DataFrame) -> DataFrame:
     """One row per customer_id (repeated rows are copies).
 
     Deduplicated on the key alone: the result comes out clustered and sorted by customer_id,
     which is what the joins to per-customer account and loan positions need next.
     """
+    if has_unique_key(customers, "customer_id"):
+        return customers
     return customers.dropDuplicates(["customer_id"])
 
 
@@ -34,9 +49,12 @@ def distinct_rows(df: DataFrame, key: str, columns=None) -> DataFrame:
 
     Rows sharing a key are copies, so the distinct (key, columns) rows are exactly the
     deduplicated rows. Deduplicating on those columns alone keeps the Parquet scan pruned to
-    what the caller needs and runs as a hash aggregate with no sort.
+    what the caller needs and runs as a hash aggregate with no sort. A frame whose key is
+    marked unique (a curated table) is only projected: no shuffle at all.
     """
     cols = [key] + [c for c in (columns or df.columns) if c != key]
+    if has_unique_key(df, key):
+        return df.select(*cols)
     return df.select(*cols).distinct()
 
 

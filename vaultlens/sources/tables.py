@@ -65,19 +65,28 @@ def load_tables(spark: SparkSession, path: str, format: str = "parquet") -> Tabl
     return Tables(opener=lambda t: read_table(spark, path, t, format))
 
 
-def tables_from_catalog(spark: SparkSession, database: str, names: dict[str, str] | None = None) -> Tables:
-    """The six tables from a catalog database (curated names by default), conformed to the raw schemas."""
-    from ..model import CURATED_NAMES
+def tables_from_catalog(
+    spark: SparkSession, database: str, names: dict[str, str] | None = None, unique_keys: bool = True
+) -> Tables:
+    """The six tables from a catalog database (curated names by default), conformed to the raw
+    schemas and opened on first use.
+
+    Curated tables hold each key once, so with ``unique_keys`` their key columns are marked
+    unique and the reports skip the deduplication shuffle they need on raw exports.
+    """
+    from ..model import CURATED_NAMES, PRIMARY_KEYS
+    from ..operators.cleaning import mark_unique_key
 
     names = names or CURATED_NAMES
-    frames = {}
-    for t in TABLE_ORDER:
+
+    def open_table(t: str):
         df = spark.table(f"{database}.{names[t]}")
-        schema = RAW_SCHEMAS[t]
         if t == "transactions" and "recorded_at" not in [c.lower() for c in df.columns]:
             df = df.withColumn("recorded_at", F.lit(None).cast("timestamp"))
-        frames[t] = conform(df, schema, names[t])
-    return Tables(**frames)
+        df = conform(df, RAW_SCHEMAS[t], names[t])
+        return mark_unique_key(df, PRIMARY_KEYS[t]) if unique_keys else df
+
+    return Tables(opener=open_table)
 
 
 def table_profile(tables: Tables, names: dict[str, str] | None = None) -> DataFrame:
