@@ -14,24 +14,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (
-    canonical_account_type,
-    canonical_country,
-    canonical_sector,
-    canonical_segment,
-    canonical_transaction_type,
+from ..functions.text import canonical
+from ..model import (
+    ACCOUNT_TYPES,
+    COUNTRIES,
+    CURATED_NAMES,
+    CURATED_SCHEMAS,
+    PRIMARY_KEYS,
+    RAW_NAMES,
+    SECTORS,
+    SEGMENTS,
+    TRANSACTION_TYPES,
+    Tables,
 )
-from ..model import CURATED_NAMES, CURATED_SCHEMAS, PRIMARY_KEYS, RAW_NAMES, Tables
 from ..sources.catalog import ensure_database, replace_table
 from .skew import skew_join
 
+# Category columns and their canonical spellings; values matching none are kept trimmed.
 _CATEGORY = {
-    ("customers", "country"): canonical_country,
-    ("customers", "segment"): canonical_segment,
-    ("accounts", "account_type"): canonical_account_type,
-    ("loans", "sector"): canonical_sector,
-    ("transactions", "transaction_type"): canonical_transaction_type,
-    ("branches", "country"): canonical_country,
+    ("customers", "country"): COUNTRIES,
+    ("customers", "segment"): SEGMENTS,
+    ("accounts", "account_type"): ACCOUNT_TYPES,
+    ("loans", "sector"): SECTORS,
+    ("transactions", "transaction_type"): TRANSACTION_TYPES,
+    ("branches", "country"): COUNTRIES,
 }
 
 # (child, column) -> (parent, column)
@@ -50,9 +56,9 @@ def curated_columns(df: DataFrame, table: str) -> DataFrame:
     cols = []
     for f in schema.fields:
         c: Column = F.col(f.name)
-        fix = _CATEGORY.get((table, f.name))
-        if fix is not None:
-            c = fix(c)
+        vocabulary = _CATEGORY.get((table, f.name))
+        if vocabulary is not None:
+            c = canonical(c, vocabulary)
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
