@@ -9,12 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import numeric
 from .functions.dates import month_start as _month_start
 from .functions.text import format_currency as _format_currency
 from .functions.text import format_percentage as _format_percentage
-from .operators import balance, cleaning, positions, risk, statements
-from .plans import pages
+from .generation import initialize, synthetic
+from .model import RAW_NAMES
+from .operators import balance, cleaning, default_model, ingest, positions, quality, risk, statements, transactions
+from .plans import pages, publish
+from .session import shared_dir
+from .sources import catalog
+from .sources import sql as sql_source
 from .sources.tables import load_tables, table_profile
+from .streaming import transactions as feed
 
 
 def _t(spark: SparkSession, root: str):
@@ -71,9 +78,7 @@ def branch_costs(spark, root) -> DataFrame:
 
 
 def share_of_total(spark, root) -> DataFrame:
-    from .functions.numeric import share_of_total as share
-
-    return share(positions.branch_costs(_t(spark, root).branches), "total_operating_cost", "share_pct")
+    return numeric.share_of_total(positions.branch_costs(_t(spark, root).branches), "total_operating_cost", "share_pct")
 
 
 # Formatting applied to whole tables.
@@ -233,78 +238,56 @@ def load_tables_profile(spark, root) -> DataFrame:
 
 # Transaction feed.
 def account_activity_summary(spark, root) -> DataFrame:
-    from .operators import transactions
-
     return transactions.account_activity_summary(_t(spark, root))
 
 
 def monthly_flows_by_country_segment(spark, root) -> DataFrame:
-    from .operators import transactions
-
     return transactions.monthly_flows_by_country_segment(_t(spark, root))
 
 
 def top_accounts_by_activity(spark, root) -> DataFrame:
-    from .operators import transactions
-
     return transactions.top_accounts_by_activity(_t(spark, root))
 
 
 def approx_active_accounts_by_month(spark, root) -> DataFrame:
-    from .operators import transactions
-
     return transactions.approx_active_accounts_by_month(_t(spark, root))
 
 
 # Data quality.
 def check_integrity(spark, root) -> DataFrame:
-    from .operators import quality
-
     return quality.check_integrity(_t(spark, root))
 
 
 # Sinks. Output goes below the cluster's shared folder (spark.checkpoint.dir).
 def _out(spark, job: str) -> str:
-    from .session import shared_dir
-
     return f"{shared_dir(spark)}/vaultlens/{job}"
 
 
 def create_tables(spark, root) -> DataFrame:
-    from .sources import catalog
-
     return catalog.create_tables(spark, "vaultlens_bank", _out(spark, "catalog"))
 
 
 def write_tables(spark, root) -> DataFrame:
-    from .sources import catalog
-
     return catalog.write_tables(_t(spark, root), "vaultlens_copy", _out(spark, "write_tables"))
 
 
 def write_clustered(spark, root) -> DataFrame:
-    from .sources import catalog
-
     return catalog.write_clustered(_t(spark, root), "vaultlens_clustered", _out(spark, "write_clustered"))
 
 
 def run_sql(spark, root) -> DataFrame:
     """Example of caller SQL: deposits and loans of one segment per country, with a parameter."""
-    from .sources.sql import run_sql as run
-
     query = (
         "SELECT c.country, count(DISTINCT c.customer_id) AS customers, "
         "count(a.account_id) AS accounts, sum(a.balance) AS balance "
         "FROM customers c JOIN accounts a ON a.customer_id = c.customer_id "
         "WHERE lower(trim(c.segment)) = ? AND a.balance > ? GROUP BY c.country"
     )
-    return run(_t(spark, root), query, ["corporate", 0.0])
+    return sql_source.run_sql(_t(spark, root), query, ["corporate", 0.0])
 
 
 def ingest_bank_tables(spark, root) -> DataFrame:
-    from .operators.ingest import ingest_bank_tables as ingest
-
-    return ingest(_t(spark, root), "vaultlens_curated", _out(spark, "curated"))
+    return ingest.ingest_bank_tables(_t(spark, root), "vaultlens_curated", _out(spark, "curated"))
 
 
 # Synthetic data, sized from the given customers table (5000 customers = scale 1).
@@ -313,27 +296,19 @@ def _scale(spark, root) -> float:
 
 
 def generate_customers(spark, root) -> DataFrame:
-    from .generation.synthetic import generate_customers as gen
-
-    return gen(spark, _t(spark, root).customers.count(), seed=42)
+    return synthetic.generate_customers(spark, _t(spark, root).customers.count(), seed=42)
 
 
 def generate_branches(spark, root) -> DataFrame:
-    from .generation.synthetic import generate_branches as gen
-
-    return gen(spark, seed=42)
+    return synthetic.generate_branches(spark, seed=42)
 
 
 def generate_statements(spark, root) -> DataFrame:
-    from .generation.synthetic import generate_statements as gen
-
-    return gen(spark, seed=42)
+    return synthetic.generate_statements(spark, seed=42)
 
 
 def initialize_bank_database(spark, root) -> DataFrame:
-    from .generation.initialize import initialize_bank_database as init
-
-    return init(spark, "vaultlens_generated", _out(spark, "generated"), scale=_scale(spark, root), seed=42)
+    return initialize.initialize_bank_database(spark, "vaultlens_generated", _out(spark, "generated"), scale=_scale(spark, root), seed=42)
 
 
 # Streaming over the transaction feed. State lives below the shared folder, one folder per
@@ -346,23 +321,17 @@ def _stream_dir(spark, root, job: str) -> str:
 
 
 def _feed_files() -> str:
-    from .model import RAW_NAMES
-
     return f"{RAW_NAMES['transactions']}.parquet"
 
 
 def transaction_stream_ingest(spark, root) -> DataFrame:
-    from .streaming.transactions import transaction_stream_ingest as ingest
-
     d = _stream_dir(spark, root, "transaction_stream_ingest")
-    return ingest(spark, root, f"{d}/table", f"{d}/checkpoint", files=_feed_files())
+    return feed.transaction_stream_ingest(spark, root, f"{d}/table", f"{d}/checkpoint", files=_feed_files())
 
 
 def transaction_daily_totals(spark, root) -> DataFrame:
-    from .streaming.transactions import transaction_daily_totals as totals
-
     d = _stream_dir(spark, root, "transaction_daily_totals")
-    return totals(spark, root, f"{d}/snapshots", f"{d}/checkpoint", files=_feed_files())
+    return feed.transaction_daily_totals(spark, root, f"{d}/snapshots", f"{d}/checkpoint", files=_feed_files())
 
 
 # Loan-default model, kept below the shared folder per data set.
@@ -373,35 +342,27 @@ def _model_path(spark, root) -> str:
 
 
 def default_model_training(spark, root) -> DataFrame:
-    from .operators.default_model import train_default_model
-
-    return train_default_model(_t(spark, root), _model_path(spark, root))
+    return default_model.train_default_model(_t(spark, root), _model_path(spark, root))
 
 
 def default_model_scoring(spark, root) -> DataFrame:
-    from .operators.default_model import score_loans, train_default_model
-
     t = _t(spark, root)
     path = _model_path(spark, root)
     try:
-        return score_loans(t, path)
+        return default_model.score_loans(t, path)
     except Exception as missing:
         if "does not exist" not in str(missing) and "PATH_NOT_FOUND" not in str(missing):
             raise
-        train_default_model(t, path)
-        return score_loans(t, path)
+        default_model.train_default_model(t, path)
+        return default_model.score_loans(t, path)
 
 
 def publish_dashboard_tables(spark, root) -> DataFrame:
-    from .plans.publish import publish_dashboard_tables as publish
-
-    return publish(_t(spark, root), "vaultlens_dashboard", _out(spark, "dashboard"))
+    return publish.publish_dashboard_tables(_t(spark, root), "vaultlens_dashboard", _out(spark, "dashboard"))
 
 
 # Further views of the same data.
 def active_account_sketches(spark, root) -> DataFrame:
-    from .operators import transactions
-
     return transactions.active_account_sketches(_t(spark, root))
 
 
