@@ -56,3 +56,22 @@ def test_daily_totals_count_each_transaction_once(spark, scratch):
     late = got[(dt.date(2023, 5, 5), "withdrawal")]
     assert (late["txn_count"], late["total_amount"], late["outflow"]) == (1, -5.0, -5.0)
     assert res.where(F.col("total_amount") != F.col("inflow") + F.col("outflow")).count() == 0
+
+
+def test_running_query_takes_files_as_they_arrive(spark, scratch):
+    from vaultlens.streaming.transactions import start_transaction_stream_ingest
+
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    _write(spark, feed, "part1", [_row(i, i) for i in range(3)])
+    query = start_transaction_stream_ingest(spark, f"{feed}/*", out, ckpt, max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+        # Made-up replay of T0001 in a later file, next to one new transaction.
+        _write(spark, feed, "part2", [_row(1, 1), _row(8, 30)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r["transaction_id"] for r in rows) == ["TXN0000", "TXN0001", "TXN0002", "TXN0008"]

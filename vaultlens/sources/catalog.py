@@ -57,6 +57,8 @@ def write_version(df: DataFrame, location: str, name: str) -> str:
 
 def point_table(spark: SparkSession, database: str, name: str, version: str) -> None:
     """Make ``database.name`` read the given version folder (one catalog update)."""
+    if not spark.catalog.databaseExists(database):
+        ensure_database(spark, database)
     table = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")

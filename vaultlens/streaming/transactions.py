@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import canonical_transaction_type
 from ..model import RAW_SCHEMAS
@@ -48,26 +49,46 @@ def curated_feed(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
     )
 
 
-def transaction_stream_ingest(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, once: bool = True, files: str | None = None
-) -> DataFrame:
-    """Append the distinct, canonical feed to a Parquet table and return that table.
+def start_transaction_stream_ingest(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    files: str | None = None,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start appending the distinct, canonical feed to a Parquet table; returns the running query.
 
     The file sink commits each micro-batch in its metadata log together with the checkpoint,
-    so a restarted job neither loses nor repeats rows. With ``once`` the job processes what
-    has arrived and stops; otherwise it keeps running and the caller owns the query.
+    so a restarted query neither loses nor repeats rows.
     """
-    stream = curated_feed(read_feed(spark, source, files))
+    stream = curated_feed(read_feed(spark, source, files, max_files_per_trigger))
     writer = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", table_path)
         .outputMode("append")
     )
-    if once:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def transaction_stream_ingest(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, files: str | None = None
+) -> DataFrame:
+    """Process everything that has arrived, stop, and return the curated table."""
+    stream = curated_feed(read_feed(spark, source, files))
+    (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table_path)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
     return spark.read.schema(RAW_SCHEMAS["transactions"]).parquet(table_path)
 
 
@@ -109,20 +130,36 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/snapshots/epoch={latest}")
 
 
-def transaction_daily_totals(
-    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True, files: str | None = None
-) -> DataFrame:
-    """Maintain daily cash-flow totals per type from the feed; late value dates update their
-    own date's row. Each micro-batch writes the complete, small result as a snapshot keyed
-    by its epoch, and the newest finished snapshot is the answer."""
-    query = (
+def start_transaction_daily_totals(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    files: str | None = None,
+    processing_time: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start maintaining daily cash-flow totals per type; returns the running query.
+
+    Late value dates update their own date's row. Each micro-batch writes the complete,
+    small result as a snapshot keyed by its epoch; ``latest_snapshot`` reads the newest.
+    """
+    writer = (
         daily_totals(read_feed(spark, source, files))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_snapshot_writer(out))
     )
-    if once:
-        query.trigger(availableNow=True).start().awaitTermination()
-        return latest_snapshot(spark, out)
-    query.start()
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def transaction_daily_totals(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files: str | None = None
+) -> DataFrame:
+    """Process everything that has arrived, stop, and return the newest daily totals."""
+    start_transaction_daily_totals(spark, source, out, checkpoint, files, available_now=True).awaitTermination()
     return latest_snapshot(spark, out)
