@@ -80,3 +80,10 @@ def test_generated_tables_are_clean(spark, bank):
     report = check_integrity(tables)
     assert report.count() == 39
     assert report.where(F.col("violations") != 0).count() == 0
+
+
+def test_branch_subset_keeps_ids(spark):
+    every = {r["branch_id"]: r for r in g.generate_branches(spark, seed=5).collect()}
+    some = g.generate_branches(spark, seed=5, countries=["Peru", "Chile"]).collect()
+    assert {r["country"] for r in some} == {"Peru", "Chile"}
+    assert all(every[r["branch_id"]] == r for r in some)

@@ -174,10 +174,16 @@ def generate_transactions(accounts: DataFrame, n: int = 50000, seed: int = 42) -
     )
 
 
-def generate_branches(spark: SparkSession, seed: int = 42) -> DataFrame:
+def generate_branches(spark: SparkSession, seed: int = 42, countries=COUNTRIES) -> DataFrame:
     """5 to 14 branches per country, ``BR`` + 2-digit country + 3-digit branch number, with a
-    yearly cost uniform on .8 to 1.2 times the country's base cost."""
-    countries = spark.createDataFrame(list(enumerate(COUNTRIES, start=1)), "c long, country string")
+    yearly cost uniform on .8 to 1.2 times the country's base cost.
+
+    Countries are numbered by their place in the bank's country list, so a subset keeps the
+    same branch ids and draws.
+    """
+    wanted = set(countries)
+    numbered = [(i, c) for i, c in enumerate(COUNTRIES, start=1) if c in wanted]
+    countries = spark.createDataFrame(numbered, "c long, country string")
     k = F.lit(5) + integer_below(seed, "branches", F.col("c"), 10)
     base = F.lit(BRANCH_OTHER_COST)
     for name, cost in BRANCH_BASE_COST.items():

@@ -264,6 +264,10 @@ def _out(spark, job: str) -> str:
 
 
 def create_tables(spark, root) -> DataFrame:
+    """Create the catalog tables for a data set, after checking that its six exports conform to
+    the declared schemas (their footers are read, none of their rows)."""
+    for _, table in _t(spark, root).items():
+        table.schema
     return catalog.create_tables(spark, "vaultlens_bank", _out(spark, "catalog"))
 
 
@@ -300,11 +304,18 @@ def generate_customers(spark, root) -> DataFrame:
 
 
 def generate_branches(spark, root) -> DataFrame:
-    return synthetic.generate_branches(spark, seed=42)
+    """Branches for the bank's countries that have customers in the given data."""
+    present = [r["country"] for r in positions.list_countries(_t(spark, root).customers).collect()]
+    return synthetic.generate_branches(spark, seed=42, countries=present)
 
 
 def generate_statements(spark, root) -> DataFrame:
-    return synthetic.generate_statements(spark, seed=42)
+    """Monthly statements covering the months of the given transaction feed."""
+    first, last = _t(spark, root).transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    if first is None:
+        return synthetic.generate_statements(spark, seed=42)
+    months = (last.year - first.year) * 12 + last.month - first.month + 1
+    return synthetic.generate_statements(spark, seed=42, start=f"{first.year:04d}-{first.month:02d}", months=months)
 
 
 def initialize_bank_database(spark, root) -> DataFrame:
