@@ -16,22 +16,21 @@ from ..model import FOREIGN_KEYS, PRIMARY_KEYS, RAW_NAMES, TABLE_ORDER, Tables
 def _table_rules(df: DataFrame, table: str, name: str) -> DataFrame:
     """Primary-key and NOT NULL violations of one table in a single aggregate.
 
-    The key's distinct count is a two-phase aggregate on the key's hash, evenly spread.
+    The key's distinct count is a two-phase aggregate on the key's hash, evenly spread. The
+    per-column checks are generated as SQL text, one expression per column.
     """
     pk = PRIMARY_KEYS[table]
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.col(pk)).alias("_keys")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in df.columns]
-    stats = df.agg(*aggs)
-    rules = [F.struct(F.lit("primary_key").alias("rule"), F.lit(pk).alias("column_name"),
-                      (F.col("_rows") - F.col("_keys")).alias("violations"))]
-    rules += [
-        F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
-                 F.col(f"_null_{c}").alias("violations"))
-        for c in df.columns
-    ]
-    return stats.select(F.lit(name).alias("table_name"), F.explode(F.array(*rules)).alias("r")).select(
-        "table_name", "r.rule", "r.column_name", F.col("r.violations").cast("long").alias("violations")
+    stats = df.selectExpr(
+        "count(1) AS `_rows`",
+        f"count(DISTINCT `{pk}`) AS `_keys`",
+        *[f"count_if(`{c}` IS NULL) AS `_null_{c}`" for c in df.columns],
     )
+    rules = [f"'primary_key', '{pk}', `_rows` - `_keys`"]
+    rules += [f"'not_null', '{c}', `_null_{c}`" for c in df.columns]
+    return stats.selectExpr(
+        f"'{name}' AS table_name",
+        f"stack({len(rules)}, {', '.join(rules)}) AS (rule, column_name, violations)",
+    ).selectExpr("table_name", "rule", "column_name", "CAST(violations AS BIGINT) AS violations")
 
 
 def _foreign_key_rule(child: DataFrame, col: str, parent: DataFrame, pcol: str, name: str) -> DataFrame:

@@ -43,11 +43,11 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
                 f"{table}.{field.name}: {src.dataType.simpleString()} cannot be read as "
                 f"{field.dataType.simpleString()}"
             )
-        c = F.col(src.name)
-        if src.dataType != field.dataType:
-            c = c.cast(field.dataType)
-        out.append(c.alias(field.name))
-    return df.select(*out)
+        if src.dataType == field.dataType and src.name == field.name:
+            out.append(f"`{field.name}`")
+        else:
+            out.append(f"CAST(`{src.name}` AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return df.selectExpr(*out)
 
 
 def read_table(spark: SparkSession, path: str, table: str, format: str = "parquet") -> DataFrame:
