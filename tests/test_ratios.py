@@ -143,3 +143,13 @@ def test_rate_bands_use_whole_basis_points(spark):
     rows = {(r["segment"], r["rate_band_pct"]): (r["num_loans"], r["default_rate"]) for r in
             risk.default_rate_by_rate_band(t).collect()}
     assert rows == {("retail", 12.0): (2, 50.0), ("retail", 14.0): (1, 0.0), (None, None): (1, 0.0)}
+
+
+def test_params_change_the_definitions(spark):
+    from vaultlens.model import Params
+
+    t = unit_fixture(spark)
+    six = one(pages.bank_overview(t, Params(trailing_months=6, cir_target=40.0)))
+    assert six["net_profit"] == 1.8e6
+    assert six["cir"] == 41.67 and six["efficiency_status"] == "improvable"
+    assert one(balance.balance_sheet(t, Params(equity_share=0.1)))["equity"] == pytest.approx(110000.0)
