@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +66,27 @@ def loan_features(t: Tables) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
+    """Indexed and one-hot categories, scaled numbers, and the interest rate crossed with the
+    segment and the sector (defaults rise with the rate, at a different pace per segment and
+    sector), into a regularised logistic regression."""
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
     )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
+    rate = VectorAssembler(inputCols=["interest_rate"], outputCol="rate_vector")
+    crosses = [
+        Interaction(inputCols=[f"{c}_oh", "rate_vector"], outputCol=f"{c}_by_rate") for c in ("segment", "sector")
+    ]
     numeric = VectorAssembler(inputCols=NUMERIC + ["amount_missing", "rate_missing"], outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
-    features = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["numeric_scaled"], outputCol="features")
+    features = VectorAssembler(
+        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["numeric_scaled", "segment_by_rate", "sector_by_rate"],
+        outputCol="features",
+    )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=25)
-    return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
+    return Pipeline(stages=[indexer, encoder, rate, *crosses, numeric, scaler, features, model])
 
 
 def train_default_model(t: Tables, model_path: str) -> DataFrame:
