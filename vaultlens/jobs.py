@@ -383,3 +383,11 @@ def default_rate_by_rate_band(spark, root) -> DataFrame:
 
 def customer_cohorts(spark, root) -> DataFrame:
     return positions.customer_cohorts(_t(spark, root))
+
+
+def monthly_net_flows_by_type(spark, root) -> DataFrame:
+    return transactions.monthly_net_flows_by_type(_t(spark, root))
+
+
+def branch_cost_per_customer(spark, root) -> DataFrame:
+    return positions.branch_cost_per_customer(_t(spark, root))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import safe_pct
+from ..functions.numeric import pct_or_null, safe_pct
 from ..functions.text import canonical_country, is_deposit_type
 from ..model import Tables
 from .cleaning import distinct_customers, distinct_loans, filter_customers
@@ -260,3 +260,21 @@ def customer_cohorts(t: Tables) -> DataFrame:
     return grouped.withColumn("default_rate", safe_pct(F.col("defaulted_loans"), F.col("num_loans"))).orderBy(
         F.asc_nulls_first("join_year")
     )
+
+
+def branch_cost_per_customer(t: Tables) -> DataFrame:
+    """Per canonical customer country: branch operating cost, customers and deposits, with the
+    cost per customer and per 100 of deposits (NULL where there are none). The efficiency view
+    of the branch network; countries with branches but no customers are absent."""
+    detail = positions_detail(t).groupBy("country").agg(
+        F.count(F.lit(1)).alias("num_customers"), F.sum("deposits").alias("total_deposits")
+    )
+    costed = attach_branch_costs(detail, t.branches)
+    return costed.select(
+        "country",
+        "num_customers",
+        "total_deposits",
+        "total_operating_cost",
+        F.try_divide(F.col("total_operating_cost"), F.col("num_customers").cast("double")).alias("cost_per_customer"),
+        pct_or_null(F.col("total_operating_cost"), F.col("total_deposits")).alias("cost_per_100_deposits"),
+    )

@@ -114,3 +114,23 @@ def approx_active_accounts_by_month(t: Tables, lg_config_k: int = 14) -> DataFra
     return active_account_sketches(t, lg_config_k).select(
         "month", F.hll_sketch_estimate("sketch").alias("approx_active_accounts")
     )
+
+
+def monthly_net_flows_by_type(t: Tables) -> DataFrame:
+    """Per value month and transaction type (unknown types as ``other``): distinct transactions,
+    inflow, outflow and net flow. The batch counterpart of the streaming daily totals, rolled
+    up by month; transactions without a value date form a NULL month."""
+    from ..functions.text import canonical_transaction_type
+
+    kind = canonical_transaction_type("transaction_type", otherwise=F.lit("other"))
+    f = _flows()
+    return (
+        distinct_transactions(t.transactions, ["transaction_date", "transaction_type", "amount"])
+        .groupBy(month_of("transaction_date").alias("month"), kind.alias("transaction_type"))
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            f["inflow"].alias("inflow"),
+            f["outflow"].alias("outflow"),
+            f["net_amount"].alias("net_amount"),
+        )
+    )
