@@ -5,7 +5,8 @@ third of all transactions would make one task do a third of the work. The heavie
 found with a partial aggregate (one row per key per map task), and their rows are joined
 against a broadcast of the matching lookup rows instead of through the shuffle. The number
 of hot keys is capped, so the broadcast has a proven size bound; keys beyond the cap keep
-the ordinary path, which is still exact.
+the ordinary path, which is still exact and where adaptive execution's skew-join splitting
+still applies.
 """
 
 from __future__ import annotations
@@ -16,8 +17,18 @@ from pyspark.sql import functions as F
 from .combine import attach_total
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_share: float = 0.001) -> DataFrame:
-    """At most ``max_keys`` keys, each holding at least ``min_share`` of the non-null rows."""
+def default_min_share(df: DataFrame) -> float:
+    """Half the share of rows an even shuffle partition holds: a key above it would make its
+    partition a straggler, so it is joined by broadcast instead."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 1.0 / (2 * max(partitions, 1))
+
+
+def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_share: float | None = None) -> DataFrame:
+    """At most ``max_keys`` keys (the heaviest), each holding at least ``min_share`` of the
+    non-null rows (by default half an even shuffle partition's share)."""
+    if min_share is None:
+        min_share = default_min_share(df)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     heavy = counts.orderBy(F.desc("_n"), F.asc(key)).limit(max_keys)
