@@ -45,3 +45,12 @@ def test_curated_matches_raw_on_clean_rows(curated):
         assert n <= by_country_raw[country]
     ov = pages.bank_overview(cur).first()
     assert 0 <= ov["risk_index"] <= 100
+
+
+def test_publish_from_curated_tables(spark, curated, scratch):
+    from vaultlens.plans.publish import publish_dashboard_tables
+
+    _, cur = curated
+    counts = dict(publish_dashboard_tables(cur, "curated_pub_db", scratch).collect())
+    assert counts["bank_overview"] == 1 and counts["risk_chart_components"] == 4
+    assert counts["monthly_performance"] == cur.statements.count()
