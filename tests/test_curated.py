@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from vaultlens.operators import positions, risk, transactions
+from vaultlens.operators import positions, transactions
 from vaultlens.operators.ingest import ingest_bank_tables
 from vaultlens.plans import pages
 from vaultlens.sources.tables import load_tables, tables_from_catalog

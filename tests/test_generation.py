@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vaultlens.generation import synthetic as g
 from vaultlens.model import COUNTRIES
 from vaultlens.operators.quality import check_integrity
-from vaultlens.model import Tables
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from build import month_rows, tables, unit_fixture
+from build import tables, unit_fixture
 
 from vaultlens.operators import balance, risk
 from vaultlens.plans import pages

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.labels import efficiency_status, health_score, health_status, risk_level, sector_risk_band
 from ..functions.text import format_currency, format_percentage, format_score
