@@ -29,6 +29,7 @@ def update_state(
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     located = read_stream(session, source).select(
         digest(text_or_empty(text_col)).alias("digest"),
         F.struct(F.col(id_col).cast("long").alias("keep_id"), F.col("_metadata.file_path").alias("file")).alias("place"),
