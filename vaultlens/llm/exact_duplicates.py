@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from ..sources.streams import read_stream
 from .common import shared_path, stored, text_or_empty
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. Each partition's part is small, so RocksDB need not reserve disk ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -28,7 +32,8 @@ def update_state(
     all digests seen so far: digest, keep_id, file and group_size.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in STATE_STORE.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     located = read_stream(session, source).select(
         digest(text_or_empty(text_col)).alias("digest"),
