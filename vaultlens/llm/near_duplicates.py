@@ -21,11 +21,12 @@ from .components import connected_components
 #: Minima per document are BANDS x ROWS. A pair of similarity 0.8 shares no band with
 #: probability (1 - 0.8 ** 5) ** 32, about 3 in a million.
 BANDS, ROWS = 32, 5
-#: Each band ranks a bucket's members by id XOR one of these, so that one large group meets
-#: several pivots.
-PIVOT_MASKS = tuple(int(x) for x in np.random.default_rng(11).integers(0, 1 << 62, 8))
 #: Shingles hashed at a time, which bounds the memory that a very long text takes.
 CHUNK = 4096
+#: Members of a bucket that are compared as one block.
+BLOCK = 256
+#: Bytes of shingle sets that are compared as one block.
+SET_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,16 +115,20 @@ def _similar(percent: int):
     return similar
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
+def _least_agreement(similarity: float) -> float:
+    """Four standard deviations below the threshold, where a similar pair hardly ever falls."""
+    return similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
 
-    Pairs whose minima agree far too little (four standard deviations below the threshold) are
-    left out first, so that full sets are built and moved for likely pairs only.
-    """
-    least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+
+def _likely_pairs(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose minima agree in a share of at least ``least``."""
     left, right = (sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"{c}_sketch")) for c in "ab")
-    likely = pairs.join(left, "a").join(right, "b").where(_agreement("a_sketch", "b_sketch") >= least)
-    likely = stored(likely.select("a", "b"), "likely-pairs")
+    both = pairs.join(left, "a").join(right, "b")
+    return both.where(_agreement("a_sketch", "b_sketch") >= least).select("a", "b")
+
+
+def _confirmed(likely: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(texts.join(ids, "id", "left_semi").mapInPandas(_set_writer(words), "id long, shingles binary"), "shingle-sets")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
@@ -131,22 +136,104 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: i
     return stored(both.where(_similar(round(100 * similarity))("a_set", "b_set")).select("a", "b"), "links")
 
 
-def _missed_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, were not compared with each other and are not yet connected.
+def _with_pivots(in_bands: DataFrame) -> DataFrame:
+    """(band, id, pivot) for the buckets of two or more documents.
 
-    In each such bucket, members outside its largest component meet the members of the other
-    components.
+    The pivot is the member that shares its buckets with the most documents, or else has the
+    smallest id. Where a text was copied many times with small changes, the copies differ from
+    each other more than from their original, but the original lies in the largest bucket of
+    every band; so it is the pivot, and one comparison each links its copies.
+    """
+    shared = stored(in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
+    members = stored(in_bands.join(shared, "band"), "shared-buckets")
+    company = stored(members.groupBy("id").agg(F.sum("n").alias("company")), "company")
+    ranked = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("best"))
+    pivots = stored(ranked.select("band", (-F.col("best.id")).alias("pivot")), "pivots")
+    return members.select("band", "id").join(pivots, "band")
+
+
+def _unconnected(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of different components whose minima agree, out of each row's list of members."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((0, 2), np.int64)]
+            for main, met in zip(batch["main"], batch["met"], strict=True):
+                ids, component = (np.array([m[name] for m in met], np.int64) for name in ("id", "component"))
+                sketches = np.frombuffer(b"".join(m["sketch"] for m in met), np.uint8).reshape(len(met), -1)
+                for i in np.flatnonzero(component != main):
+                    near = np.flatnonzero(component != component[i])
+                    near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
+                    found.append(np.sort(np.column_stack([np.full(len(near), ids[i]), ids[near]]), axis=1))
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    return compare
+
+
+def _missed_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Likely pairs that share a bucket and are not yet connected.
+
+    In each bucket with several components, members outside its largest one meet the members of
+    the others. Large buckets are dealt into blocks that meet two by two, so that no task holds
+    more than two blocks at a time, and only likely pairs leave it.
     """
     placed = members.join(components, F.col("id") == F.col("node"), "left")
-    placed = stored(placed.select("band", "id", "pivot", F.coalesce("component", "id").alias("component")), "placed")
+    placed = stored(placed.select("band", "id", F.coalesce("component", "id").alias("component")), "placed")
     sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = stored(split.where("parts > 1").select("band", "main"), "split-buckets")
-    open_ = placed.join(split, "band")
-    small = open_.where("component <> main").select("band", F.col("id").alias("a"), F.col("component").alias("a_in"), F.col("pivot"))
-    other = open_.select("band", F.col("id").alias("b"), F.col("component").alias("b_in"))
-    met = small.join(other, "band").where("a_in <> b_in and a <> pivot and b <> pivot")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    split = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
+    split = stored(split.where("parts > 1 and n > 2").select("band", "main", blocks), "split-buckets")
+
+    dealt = placed.join(split, "band").join(sketches.select("id", "sketch"), "id")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    met = dealt.groupBy("band", "main", *meeting).agg(F.collect_list(F.struct("id", "component", "sketch")).alias("met"))
+    return met.select("main", "met").mapInPandas(_unconnected(least), "a long, b long").distinct()
+
+
+def _compare_sets(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Similar pairs of different components out of each row's list of members with full sets."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((0, 2), np.int64)]
+            for met in batch["met"]:
+                ids, component, block = (np.array([m[name] for m in met], np.int64) for name in ("id", "component", "block"))
+                sets = [np.frombuffer(m["shingles"], np.uint64) for m in met]
+                sizes = np.array([len(x) for x in sets])
+                every, begins = np.concatenate(sets), np.cumsum(sizes) - sizes
+                across = block.min() != block.max()
+                for i, own in enumerate(sets):
+                    at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                    common = np.add.reduceat((own[at] == every).astype(np.int64), begins)
+                    near = (100 * common >= percent * (sizes + len(own) - common)) & (component != component[i]) & (ids > ids[i])
+                    near &= (block != block[i]) | (not across)
+                    found.append(np.column_stack([np.full(near.sum(), ids[i]), ids[near]]))
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return compare
+
+
+def _links_within(missed: DataFrame, components: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links between documents of different components that likely pairs hold together.
+
+    Texts that share one long passage can make thousands of likely pairs and hardly a link. So
+    the pairs are not listed with their sets: their connected groups are dealt into blocks of at
+    most SET_BYTES or so, and each set goes once to every block it must meet.
+    """
+    clumps = stored(connected_components(missed).withColumnRenamed("component", "clump"), "clumps")
+    placed = clumps.join(components.withColumnRenamed("node", "id"), F.col("node") == F.col("id"), "left")
+    placed = stored(placed.select(F.col("node").alias("id"), "clump", F.coalesce("component", "node").alias("component")), "clump-members")
+    sets = texts.join(placed.select("id"), "id", "left_semi").mapInPandas(_set_writer(words), "id long, shingles binary")
+    sets = stored(sets.join(placed, "id"), "clump-sets")
+    blocks = F.ceil(F.sum(F.octet_length("shingles")) / SET_BYTES).cast("int")
+    dealt = sets.join(stored(sets.groupBy("clump").agg(blocks.alias("blocks")), "clump-sizes"), "clump")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    met = dealt.groupBy("clump", *meeting).agg(F.collect_list(F.struct("id", "component", "block", "shingles")).alias("met"))
+    return met.select("met").mapInPandas(_compare_sets(round(100 * similarity)), "a long, b long")
 
 
 def near_duplicates(
@@ -158,7 +245,7 @@ def near_duplicates(
     reachable over links, its own included) and ``kept`` (the id equals component_id).
 
     Documents with equal sets are compared once. Each band of MinHash values puts similar
-    documents into one bucket, where all are compared with a pivot; members that are then still
+    documents into buckets, where all are compared with a pivot; members that are then still
     unconnected are compared with the others. A null or empty text has no shingles and is linked
     with nothing. A row without an id stays and is compared with nothing. Rows repeating an id
     count as one document. Other columns are not read. Ids must be integers.
@@ -172,19 +259,15 @@ def near_duplicates(
     reps = with_set.join(classes.withColumnRenamed("set_key", "class_key"), firsts & (F.col("set_key") == F.col("class_key")))
     reps = stored(reps.select("id", "sketch", "bands"), "distinct-sets")
 
-    mask = F.element_at(F.array(*map(F.lit, PIVOT_MASKS)), F.col("pos") % len(PIVOT_MASKS) + 1)
-    in_bands = reps.select("id", F.posexplode("bands").alias("pos", "band")).select("id", "band", mask.alias("mask"))
-    buckets = in_bands.groupBy("band").agg(F.min(F.col("id").bitwiseXOR(F.col("mask"))).alias("low"), F.count(F.lit(1)).alias("n"))
-    buckets = stored(buckets.where("n > 1").select("band", "low"), "buckets")
-    members = in_bands.join(buckets, "band").select("band", "id", F.col("low").bitwiseXOR(F.col("mask")).alias("pivot"))
-    members = stored(members, "bucket-members")
+    members = stored(_with_pivots(reps.select("id", F.explode("bands").alias("band"))), "bucket-members")
 
-    ordered = [F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")]
-    links = _confirmed(members.where("id <> pivot").select(*ordered).distinct(), reps, texts, words, similarity)
+    least = _least_agreement(similarity)
+    pairs = members.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    links = _confirmed(stored(_likely_pairs(pairs, reps, least), "likely-pairs"), texts, words, similarity)
     components = stored(connected_components(links), "components")
-    missed = stored(_missed_pairs(members, components), "missed-pairs")
+    missed = stored(_missed_pairs(members, components, reps, least), "missed-pairs")
     if not missed.isEmpty():
-        more = _confirmed(missed, reps, texts, words, similarity)
+        more = stored(_links_within(missed, components, texts, words, similarity), "links")
         components = stored(connected_components(links.unionByName(more)), "components")
 
     groups = classes.join(components, F.col("first_id") == F.col("node"), "left")
