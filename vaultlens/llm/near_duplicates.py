@@ -153,7 +153,10 @@ def _with_pivots(in_bands: DataFrame) -> DataFrame:
 
 
 def _unconnected(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs of different components whose minima agree, out of each row's list of members."""
+    """Pairs of different components whose minima agree, out of each row's list of members.
+
+    Only as many pairs leave a list as hold its groups of likely pairs together.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,9 +164,13 @@ def _unconnected(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
             for main, met in zip(batch["main"], batch["met"], strict=True):
                 ids, component = (np.array([m[name] for m in met], np.int64) for name in ("id", "component"))
                 sketches = np.frombuffer(b"".join(m["sketch"] for m in met), np.uint8).reshape(len(met), -1)
+                group = np.arange(len(met))
                 for i in np.flatnonzero(component != main):
                     near = np.flatnonzero(component != component[i])
                     near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
+                    joined, first = np.unique(group[near], return_index=True)
+                    near = near[first][joined != group[i]]
+                    group[np.isin(group, joined)] = group[i]
                     found.append(np.sort(np.column_stack([np.full(len(near), ids[i]), ids[near]]), axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
@@ -171,11 +178,11 @@ def _unconnected(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
 
 
 def _missed_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Likely pairs that share a bucket and are not yet connected.
+    """Pairs that hold together the groups of likely pairs in shared buckets, not yet connected.
 
     In each bucket with several components, members outside its largest one meet the members of
     the others. Large buckets are dealt into blocks that meet two by two, so that no task holds
-    more than two blocks at a time, and only likely pairs leave it.
+    more than two blocks at a time.
     """
     placed = members.join(components, F.col("id") == F.col("node"), "left")
     placed = stored(placed.select("band", "id", F.coalesce("component", "id").alias("component")), "placed")
@@ -218,9 +225,10 @@ def _compare_sets(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
 def _links_within(missed: DataFrame, components: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links between documents of different components that likely pairs hold together.
 
-    Texts that share one long passage can make thousands of likely pairs and hardly a link. So
-    the pairs are not listed with their sets: their connected groups are dealt into blocks of at
-    most SET_BYTES or so, and each set goes once to every block it must meet.
+    Texts that share one long passage can make very many likely pairs and hardly a link. So the
+    pairs are not listed with their sets: their connected groups are dealt into blocks of about
+    SET_BYTES, and each set goes once to every block it must meet. All pairs inside a group are
+    compared there.
     """
     clumps = stored(connected_components(missed).withColumnRenamed("component", "clump"), "clumps")
     placed = clumps.join(components.withColumnRenamed("node", "id"), F.col("node") == F.col("id"), "left")
