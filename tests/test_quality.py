@@ -82,7 +82,7 @@ def test_skew_join_equals_plain_join(spark):
     )
     lookup = spark.range(0, 400).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
     lookup = lookup.unionByName(spark.createDataFrame([("HOT", -1)], "k string, v long"))
-    assert [r["k"] for r in hot_keys(big, "k", max_keys=5, min_share=0.01).collect()] == ["HOT"]
+    assert [r["k"] for r in hot_keys(big, "k", min_share=0.01).collect()] == ["HOT"]
     for how in ("left", "inner"):
         got = skew_join(big, lookup, "k", how)
         want = big.join(lookup, "k", how)

@@ -5,10 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vaultlens.model import RAW_SCHEMAS
-from vaultlens.streaming.transactions import transaction_daily_totals, transaction_stream_ingest
+from vaultlens.streaming.transactions import (
+    _keep_new,
+    start_transaction_stream,
+    stored_transactions,
+    transaction_daily_totals,
+    transaction_stream_ingest,
+)
 
 
 def _row(i, minute, kind="deposit", amount=10.0, date=dt.date(2024, 1, 1)):
@@ -59,19 +67,54 @@ def test_daily_totals_count_each_transaction_once(spark, scratch):
 
 
 def test_running_query_takes_files_as_they_arrive(spark, scratch):
-    from vaultlens.streaming.transactions import start_transaction_stream_ingest
-
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
     out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     _write(spark, feed, "part1", [_row(i, i) for i in range(3)])
-    query = start_transaction_stream_ingest(spark, f"{feed}/*", out, ckpt, max_files_per_trigger=1)
+    query = start_transaction_stream(spark, f"{feed}/*", out, ckpt, processing_time="1 second", max_files_per_trigger=1)
     try:
         query.processAllAvailable()
-        # Made-up replay of T0001 in a later file, next to one new transaction.
+        # Made-up replay of TXN0001 in a later file, next to one new transaction.
         _write(spark, feed, "part2", [_row(1, 1), _row(8, 30)])
         query.processAllAvailable()
     finally:
         query.stop()
-    rows = spark.read.parquet(out).collect()
+    rows = stored_transactions(spark, out).collect()
     assert sorted(r["transaction_id"] for r in rows) == ["TXN0000", "TXN0001", "TXN0002", "TXN0008"]
+
+
+def _arrived(i, day, amount=1.0):
+    return (f"TXN{i:04d}", "ACC1", dt.date(2024, 1, 1), amount, "fee", dt.datetime(2024, 1, 1) + dt.timedelta(days=day))
+
+
+def test_no_transaction_is_too_late(spark, scratch):
+    """Files weeks out of order, with made-up replays across files and runs."""
+    feed, out, ckpt = (os.path.join(scratch, x) for x in ("feed", "table", "ckpt"))
+    os.makedirs(feed)
+    files = [[_arrived(1, 60), _arrived(2, 61)], [_arrived(3, 5), _arrived(1, 60)], [_arrived(4, 33), _arrived(3, 5), _arrived(2, 61)]]
+    for i, rows in enumerate(files):
+        _write(spark, feed, f"part{i}", rows)
+        totals = transaction_daily_totals(spark, f"{feed}/*", out, ckpt)
+    assert sorted(r["transaction_id"] for r in stored_transactions(spark, out).collect()) == [f"TXN000{i}" for i in range(1, 5)]
+    assert [(r["txn_count"], r["total_amount"]) for r in totals.collect()] == [(4, 4.0)]
+
+
+def test_a_finished_batch_is_not_stored_again(spark, scratch):
+    """A stop after the batch was stored and before the stream noted it: the batch comes again."""
+    out = os.path.join(scratch, "table")
+    save = _keep_new(out, "stream")
+    batch = spark.createDataFrame([_arrived(1, 0), _arrived(2, 1)], RAW_SCHEMAS["transactions"])
+    save(batch, 0)
+    save(batch, 0)
+    assert stored_transactions(spark, out).count() == 2
+
+
+def test_feed_as_one_file_or_folder(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    _write(spark, scratch, "feed", [_arrived(i, i) for i in range(5)])
+    part = next(os.path.join(feed, x) for x in os.listdir(feed) if x.endswith(".parquet"))
+    for i, source in enumerate((feed, part)):
+        got = transaction_stream_ingest(spark, source, os.path.join(scratch, f"t{i}"), os.path.join(scratch, f"c{i}"))
+        assert got.count() == 5
+    with pytest.raises(AnalysisException):
+        transaction_stream_ingest(spark, os.path.join(scratch, "none"), os.path.join(scratch, "t9"), os.path.join(scratch, "c9"))

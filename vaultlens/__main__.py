@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m vaultlens JOB FOLDER [--output PATH] [--format parquet]
+    python -m vaultlens JOB FOLDER [--set country=Peru] [--output PATH]
     spark-submit vaultlens/__main__.py JOB FOLDER --output PATH
 
 JOB is a function name of ``vaultlens.jobs`` (for example ``bank_overview``) and FOLDER the
@@ -33,10 +33,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result to this new path")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a filter of the job, such as country=Peru")
     args = parser.parse_args(argv)
+    filters = dict(item.split("=", 1) for item in args.set)
 
     spark = SparkSession.builder.appName(f"vaultlens-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = getattr(jobs, args.job)(spark, args.folder, **filters)
     if args.output:
         result.write.mode("errorifexists").format(args.format).save(args.output)
     else:

@@ -14,7 +14,7 @@ from .functions.dates import month_start as _month_start
 from .functions.text import format_currency as _format_currency
 from .functions.text import format_percentage as _format_percentage
 from .generation import initialize, synthetic
-from .model import RAW_NAMES
+from .model import RAW_NAMES, Tables
 from .operators import balance, cleaning, default_model, ingest, positions, quality, risk, statements, transactions
 from .plans import pages, publish
 from .session import shared_dir
@@ -53,20 +53,20 @@ def attach_branch_costs(spark, root) -> DataFrame:
     return positions.country_branch_costs(_t(spark, root))
 
 
-def country_report(spark, root) -> DataFrame:
-    return pages.country_report(_t(spark, root))
+def country_report(spark, root, country=None, segment=None) -> DataFrame:
+    return pages.country_report(_t(spark, root), country=country, segment=segment)
 
 
-def segment_report(spark, root) -> DataFrame:
-    return pages.segment_report(_t(spark, root))
+def segment_report(spark, root, country=None, segment=None) -> DataFrame:
+    return pages.segment_report(_t(spark, root), country=country, segment=segment)
 
 
 def group_default_rates(spark, root) -> DataFrame:
     return positions.group_default_rates(_t(spark, root))
 
 
-def filter_customers(spark, root) -> DataFrame:
-    return cleaning.filter_customers(_t(spark, root).customers)
+def filter_customers(spark, root, country=None, segment=None) -> DataFrame:
+    return cleaning.filter_customers(_t(spark, root).customers, country, segment)
 
 
 def list_countries(spark, root) -> DataFrame:
@@ -186,8 +186,8 @@ def approx_loan_amount_quantiles(spark, root) -> DataFrame:
 
 
 # Statements.
-def filter_period(spark, root) -> DataFrame:
-    return statements.filter_period(_t(spark, root).statements)
+def filter_period(spark, root, start=None, end=None) -> DataFrame:
+    return statements.filter_period(_t(spark, root).statements, start, end)
 
 
 def monthly_performance(spark, root) -> DataFrame:
@@ -206,8 +206,8 @@ def period_bounds(spark, root) -> DataFrame:
     return statements.period_bounds(_t(spark, root).statements)
 
 
-def period_summary(spark, root) -> DataFrame:
-    return statements.period_summary(_t(spark, root).statements)
+def period_summary(spark, root, start=None, end=None) -> DataFrame:
+    return statements.period_summary(_t(spark, root).statements, start, end)
 
 
 def trailing_totals(spark, root) -> DataFrame:
@@ -219,16 +219,28 @@ def bank_overview(spark, root) -> DataFrame:
     return pages.bank_overview(_t(spark, root))
 
 
-def financial_performance_page(spark, root) -> DataFrame:
-    return pages.financial_performance_page(_t(spark, root)).main
+def _stored_page(spark, name: str, page: pages.Page) -> DataFrame:
+    """Store a page's side outputs as tables ``vaultlens_pages.<page>_<side>``; return its main table."""
+    location = _out(spark, f"pages/{name}")
+    catalog.ensure_database(spark, "vaultlens_pages", _out(spark, "pages"))
+    for side, result in page.side.items():
+        catalog.replace_table(result, "vaultlens_pages", f"{name}_{side}", location)
+    return page.main
+
+
+def financial_performance_page(spark, root, start=None, end=None) -> DataFrame:
+    """Monthly P&L of the period; the period summary is stored beside it."""
+    return _stored_page(spark, "financial_performance", pages.financial_performance_page(_t(spark, root), start, end))
 
 
 def risk_page(spark, root) -> DataFrame:
-    return pages.risk_page(_t(spark, root)).main
+    """Headline credit risk; the sector report and the charted components are stored beside it."""
+    return _stored_page(spark, "risk", pages.risk_page(_t(spark, root)))
 
 
-def segment_analysis_page(spark, root) -> DataFrame:
-    return pages.segment_analysis_page(_t(spark, root)).main
+def segment_analysis_page(spark, root, country=None, segment=None) -> DataFrame:
+    """Country report; the segment report is stored beside it."""
+    return _stored_page(spark, "segment_analysis", pages.segment_analysis_page(_t(spark, root), country, segment))
 
 
 # Sources.
@@ -279,15 +291,29 @@ def write_clustered(spark, root) -> DataFrame:
     return catalog.write_clustered(_t(spark, root), "vaultlens_clustered", _out(spark, "write_clustered"))
 
 
-def run_sql(spark, root) -> DataFrame:
-    """Example of caller SQL: deposits and loans of one segment per country, with a parameter."""
+def run_sql(spark, root, segment: str = "corporate") -> DataFrame:
+    """Example of caller SQL: deposits and loans of one segment's customers per country.
+
+    Repeated rows count once, and accounts and loans are summed per customer before they meet.
+    """
+    t = _t(spark, root)
+    clean = Tables(
+        customers=cleaning.filter_customers(t.customers),
+        accounts=cleaning.deposit_accounts(t.accounts),
+        loans=cleaning.distinct_loans(t.loans, ["customer_id", "loan_amount"]),
+        transactions=t.transactions,
+        branches=t.branches,
+        statements=t.statements,
+    )
     query = (
-        "SELECT c.country, count(DISTINCT c.customer_id) AS customers, "
-        "count(a.account_id) AS accounts, sum(a.balance) AS balance "
-        "FROM customers c JOIN accounts a ON a.customer_id = c.customer_id "
-        "WHERE lower(trim(c.segment)) = ? AND a.balance > ? GROUP BY c.country"
+        "WITH a AS (SELECT customer_id, count(*) AS accounts, sum(balance) AS deposits FROM accounts GROUP BY customer_id), "
+        "l AS (SELECT customer_id, count(*) AS loans, sum(loan_amount) AS lent FROM loans GROUP BY customer_id) "
+        "SELECT c.country, count(*) AS customers, coalesce(sum(accounts), 0) AS accounts, coalesce(sum(deposits), 0) AS deposits, "
+        "coalesce(sum(loans), 0) AS loans, coalesce(sum(lent), 0) AS lent "
+        "FROM customers c LEFT JOIN a USING (customer_id) LEFT JOIN l USING (customer_id) "
+        "WHERE c.segment = ? GROUP BY c.country"
     )
-    return sql_source.run_sql(_t(spark, root), query, ["corporate", 0.0])
+    return sql_source.run_sql(clean, query, [segment])
 
 
 def ingest_bank_tables(spark, root) -> DataFrame:
@@ -331,18 +357,18 @@ def _stream_dir(spark, root, job: str) -> str:
     return _out(spark, f"streaming/{job}/{tag}")
 
 
-def _feed_files() -> str:
-    return f"{RAW_NAMES['transactions']}.parquet"
-
-
 def transaction_stream_ingest(spark, root) -> DataFrame:
     d = _stream_dir(spark, root, "transaction_stream_ingest")
-    return feed.transaction_stream_ingest(spark, root, f"{d}/table", f"{d}/checkpoint", files=_feed_files())
+    return feed.transaction_stream_ingest(spark, _feed_path(root), f"{d}/table", f"{d}/checkpoint")
 
 
 def transaction_daily_totals(spark, root) -> DataFrame:
     d = _stream_dir(spark, root, "transaction_daily_totals")
-    return feed.transaction_daily_totals(spark, root, f"{d}/snapshots", f"{d}/checkpoint", files=_feed_files())
+    return feed.transaction_daily_totals(spark, _feed_path(root), f"{d}/table", f"{d}/checkpoint")
+
+
+def _feed_path(root: str) -> str:
+    return f"{root.rstrip('/')}/{RAW_NAMES['transactions']}.parquet"
 
 
 # Loan-default model, kept below the shared folder per data set.

@@ -24,26 +24,26 @@ def default_min_share(df: DataFrame) -> float:
     return 1.0 / (2 * max(partitions, 1))
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_share: float | None = None) -> DataFrame:
-    """At most ``max_keys`` keys (the heaviest), each holding at least ``min_share`` of the
-    non-null rows (by default half an even shuffle partition's share)."""
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> DataFrame:
+    """The keys that each hold at least ``min_share`` of the non-null rows (by default half an
+    even shuffle partition's share). There can be no more than 1 / min_share of them."""
     if min_share is None:
         min_share = default_min_share(df)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
-    heavy = counts.orderBy(F.desc("_n"), F.asc(key)).limit(max_keys)
+    heavy = counts.orderBy(F.desc("_n"), F.asc(key)).limit(int(1 / min_share) + 1)
     return attach_total(heavy, total, "_total").where(F.col("_n") >= F.col("_total") * min_share).select(key)
 
 
-def skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left", max_keys: int = 1000) -> DataFrame:
+def skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``big.join(lookup, key, how)`` with the rows of hot keys joined by broadcast.
 
     ``lookup`` must hold at most one row per key (a dimension or a distinct key set), so the
-    broadcast part holds at most ``max_keys`` rows. Supports inner and left joins.
+    broadcast part holds at most two rows per shuffle partition. Supports inner and left joins.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    hot = hot_keys(big, key, max_keys).withColumn("_hot", F.lit(True))
+    hot = hot_keys(big, key).withColumn("_hot", F.lit(True))
     tagged = big.join(hot.hint("broadcast"), key, "left")
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     hot_lookup = lookup.join(hot.hint("broadcast"), key, "left_semi")

@@ -60,16 +60,37 @@ def point_table(spark: SparkSession, database: str, name: str, version: str) ->
     if not spark.catalog.databaseExists(database):
         ensure_database(spark, database)
     table = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"{database}.{name}"):
+    exists = spark.catalog.tableExists(f"{database}.{name}")
+    if exists and _columns(spark.table(table)) != _columns(spark.read.parquet(version)):
+        # A catalog entry keeps its columns when it is moved. For other columns it is made anew;
+        # the tables are external, so this touches no data.
+        spark.sql(f"DROP TABLE {table}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
 
 
-def replace_table(df: DataFrame, database: str, name: str, location: str) -> str:
-    """Replace ``database.name`` whole with ``df``; returns the new version's folder."""
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def content_checksum(df: DataFrame) -> tuple:
+    """Row count and a sum of row hashes: equal for equal rows in any order, repeats counted."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
+def replace_table(df: DataFrame, database: str, name: str, location: str, check: bool = False) -> str:
+    """Replace ``database.name`` whole with ``df``; returns the new version's folder.
+
+    With ``check`` the written version is compared with ``df`` first, and the table keeps its old
+    version if they differ.
+    """
     version = write_version(df, location, name)
+    if check and content_checksum(df) != content_checksum(df.sparkSession.read.schema(df.schema).parquet(version)):
+        raise RuntimeError(f"the new version of {database}.{name} differs from its input: {version}")
     point_table(df.sparkSession, database, name, version)
     return version
 
@@ -83,7 +104,7 @@ def write_tables(t: Tables, database: str, location: str, names: dict[str, str]
     spark = t.customers.sparkSession
     ensure_database(spark, database)
     for tb, df in t.items():
-        replace_table(df, database, names[tb], location)
+        replace_table(df, database, names[tb], location, check=True)
     back = Tables(**{tb: spark.table(f"{database}.{names[tb]}") for tb in TABLE_ORDER})
     return table_profile(back, names)
 

@@ -1,165 +1,142 @@
 """Structured Streaming over the transaction feed.
 
-The feed arrives in ``recorded_at`` order (the time a row reached the feed) and replays a
-transaction as an identical row, original ``recorded_at`` included, further down the feed.
-Deduplicating on (transaction_id, recorded_at) under a watermark on recorded_at is therefore
-exact with bounded state: a replay either meets its original in the state store or is older
-than the watermark and dropped as late, while an original row is never late because the feed
-is in arrival order. Value dates (transaction_date) may be months old; they are data, not the
-event time, so late value dates are never dropped.
-
-Both jobs keep their progress in a checkpoint folder and write through exactly-once sinks, so
-stopping and restarting at any point gives the same final table.
+The feed replays transactions as identical rows, original ``recorded_at`` included, and files may
+arrive in any order, weeks apart. Both jobs therefore keep every distinct transaction on disk
+instead of in state with a time limit: a batch's rows are compared with those already stored for
+the same arrival days, and only new ones are added. No row is ever too late.
+
+Each batch writes to folders of its own and is then entered in a list of finished batches, which
+readers go by. A batch that was stopped half-way is written anew; one that was finished but not
+yet checkpointed is recognised and skipped. So a restart loses nothing and repeats nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.text import canonical_transaction_type
 from ..model import RAW_SCHEMAS
+from ..sources.streams import read_stream
+
+FEED_SCHEMA = RAW_SCHEMAS["transactions"]
+STORED_SCHEMA = StructType([*FEED_SCHEMA, StructField("recorded_day", DateType())])
+FINISHED_SCHEMA = "stream string, epoch long, batch string"
+TOTALS_SCHEMA = (
+    "transaction_date date, transaction_type string, txn_count long, total_amount double, inflow double, outflow double"
+)
 
-ARRIVAL_JITTER = "1 day"
 
+def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The transaction feed as a stream: one Parquet file, a folder of part files, or a pattern."""
+    options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return read_stream(spark, source, FEED_SCHEMA, **options)
 
-def read_feed(
-    spark: SparkSession, source: str, files: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The transaction feed as a stream of the Parquet files in folder ``source`` (only those
-    whose names match the glob ``files``, when given), oldest file first."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["transactions"]).option("latestFirst", "false")
-    if files:
-        reader = reader.option("pathGlobFilter", files)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
 
+def _finished(spark: SparkSession, table: str) -> list[tuple[str, int, str]]:
+    """The finished batches of a table: stream, epoch and folder name; one short row each."""
+    try:
+        return [tuple(r) for r in spark.read.schema(FINISHED_SCHEMA).parquet(f"{table}/finished").distinct().collect()]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
-def distinct_feed(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
-    """The feed without replayed transactions (state kept for ``jitter`` of arrival time)."""
-    return feed.withWatermark("recorded_at", jitter).dropDuplicates(["transaction_id", "recorded_at"])
 
+def _read_batches(spark: SparkSession, table: str, part: str, schema) -> DataFrame:
+    folders = [f"{table}/{part}/{batch}" for _, _, batch in _finished(spark, table)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def curated_feed(feed: DataFrame, jitter: str = ARRIVAL_JITTER) -> DataFrame:
-    """Distinct transactions with known types in lower case; other values, memos included, as written."""
-    return distinct_feed(feed, jitter).withColumn(
-        "transaction_type", canonical_transaction_type("transaction_type")
-    )
 
+def new_transactions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's transactions that are not stored yet, each once.
+
+    A replay keeps its original arrival time, so only the stored rows of the batch's own arrival
+    days are read; there are as many such days as the calendar has.
+    """
+    day = F.to_date("recorded_at")
+    days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]
+    known = stored.where(F.col("recorded_day").isin(days)).select("transaction_id")
+    return batch.dropDuplicates(["transaction_id"]).join(known, "transaction_id", "left_anti").withColumn("recorded_day", day)
 
-def start_transaction_stream_ingest(
+
+def _keep_new(table: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """Store a batch's new transactions and what they add to the daily totals, once."""
+
+    def save(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if any((s, e) == (stream, epoch) for s, e, _ in _finished(spark, table)):
+            return
+        name = f"{epoch}-{uuid.uuid4().hex}"
+        rows = f"{table}/rows/{name}"
+        stored = _read_batches(spark, table, "rows", STORED_SCHEMA)
+        fresh = new_transactions(batch, stored).withColumn("transaction_type", canonical_transaction_type("transaction_type"))
+        fresh.sortWithinPartitions("recorded_day").write.parquet(rows)
+        daily_totals(spark.read.schema(STORED_SCHEMA).parquet(rows)).write.parquet(f"{table}/totals/{name}")
+        entry = spark.createDataFrame([(stream, epoch, name)], FINISHED_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{table}/finished")
+
+    return save
+
+
+def start_transaction_stream(
     spark: SparkSession,
     source: str,
-    table_path: str,
+    table: str,
     checkpoint: str,
-    files: str | None = None,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start appending the distinct, canonical feed to a Parquet table; returns the running query.
+    """Start adding the feed's distinct transactions to ``table``; returns the running query.
 
-    The file sink commits each micro-batch in its metadata log together with the checkpoint,
-    so a restarted query neither loses nor repeats rows.
+    Without ``processing_time`` it takes everything that has arrived and stops.
     """
-    stream = curated_feed(read_feed(spark, source, files, max_files_per_trigger))
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .outputMode("append")
-    )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def transaction_stream_ingest(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, files: str | None = None
-) -> DataFrame:
+    writer = read_feed(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.foreachBatch(_keep_new(table, checkpoint)).start()
+
+
+def stored_transactions(spark: SparkSession, table: str) -> DataFrame:
+    """The distinct transactions stored so far, with known types in lower case and others as written."""
+    return _read_batches(spark, table, "rows", STORED_SCHEMA).select(*FEED_SCHEMA.names)
+
+
+def transaction_stream_ingest(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Process everything that has arrived, stop, and return the curated table."""
-    stream = curated_feed(read_feed(spark, source, files))
-    (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.schema(RAW_SCHEMAS["transactions"]).parquet(table_path)
-
-
-def daily_totals(feed: DataFrame) -> DataFrame:
-    """Per value date and type (unknown types as ``other``): distinct transactions, total,
-    inflow and outflow. The state holds one row per (date, type), bounded by the calendar."""
-    kind = canonical_transaction_type("transaction_type", otherwise=F.lit("other"))
-    a = F.col("amount")
-    return (
-        distinct_feed(feed)
-        .groupBy("transaction_date", kind.alias("transaction_type"))
-        .agg(
-            F.count(F.lit(1)).alias("txn_count"),
-            F.coalesce(F.sum(a), F.lit(0.0)).alias("total_amount"),
-            F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("inflow"),
-            F.coalesce(F.sum(F.when(a < 0, a)), F.lit(0.0)).alias("outflow"),
-        )
-    )
-
-
-def _snapshot_writer(out: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # Rewriting the same epoch folder on a retry makes the write idempotent; the commit
-        # record is written only after the snapshot is complete.
-        batch.write.mode("overwrite").parquet(f"{out}/snapshots/epoch={epoch_id}")
-        spark = batch.sparkSession
-        spark.range(1).select(F.lit(epoch_id).cast("long").alias("committed")).write.mode("overwrite").parquet(
-            f"{out}/commits/epoch={epoch_id}"
-        )
+    start_transaction_stream(spark, source, table, checkpoint).awaitTermination()
+    return stored_transactions(spark, table)
+
 
-    return write
+def _sums(count, total, inflow, outflow) -> list:
+    zero = F.lit(0.0)
+    return [
+        count.alias("txn_count"),
+        F.coalesce(F.sum(total), zero).alias("total_amount"),
+        F.coalesce(F.sum(inflow), zero).alias("inflow"),
+        F.coalesce(F.sum(outflow), zero).alias("outflow"),
+    ]
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The most recent complete snapshot written by ``transaction_daily_totals``."""
-    latest = spark.read.parquet(f"{out}/commits").agg(F.max("committed").alias("e")).first()["e"]
-    if latest is None:
-        raise FileNotFoundError(f"no completed snapshot under {out}")
-    return spark.read.parquet(f"{out}/snapshots/epoch={latest}")
+def daily_totals(transactions: DataFrame) -> DataFrame:
+    """Per value date and type (unknown types as ``other``): transactions, total, inflow and outflow."""
+    kind = canonical_transaction_type("transaction_type", otherwise=F.lit("other"))
+    a = F.col("amount")
+    sums = _sums(F.count(F.lit(1)), a, F.when(a > 0, a), F.when(a < 0, a))
+    return transactions.groupBy("transaction_date", kind.alias("transaction_type")).agg(*sums)
 
 
-def start_transaction_daily_totals(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    files: str | None = None,
-    processing_time: str | None = None,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Start maintaining daily cash-flow totals per type; returns the running query.
+def transaction_daily_totals(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+    """Process everything that has arrived, stop, and return the daily totals of all of it.
 
-    Late value dates update their own date's row. Each micro-batch writes the complete,
-    small result as a snapshot keyed by its epoch; ``latest_snapshot`` reads the newest.
+    Each batch stored what its new transactions add, so the totals are a sum over those few rows.
     """
-    writer = (
-        daily_totals(read_feed(spark, source, files))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(out))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def transaction_daily_totals(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files: str | None = None
-) -> DataFrame:
-    """Process everything that has arrived, stop, and return the newest daily totals."""
-    start_transaction_daily_totals(spark, source, out, checkpoint, files, available_now=True).awaitTermination()
-    return latest_snapshot(spark, out)
+    start_transaction_stream(spark, source, table, checkpoint).awaitTermination()
+    added = _read_batches(spark, table, "totals", TOTALS_SCHEMA)
+    sums = _sums(F.sum("txn_count"), *map(F.col, ("total_amount", "inflow", "outflow")))
+    return added.groupBy("transaction_date", "transaction_type").agg(*sums)
