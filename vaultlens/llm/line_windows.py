@@ -73,7 +73,9 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
     kept = F.transform(F.array(F.struct(lines.alias("l"), left.alias("at"))), lambda x: F.array_join(F.transform(x["at"], lambda i: x["l"][i]), "\n"))
     columns = [c for c in docs.columns if c != "lines_removed"]
-    return docs.join(covered, same, "left").select(
+    # Never broadcast: the positions are many times larger in memory than in their files, by whose
+    # size Spark would decide.
+    return docs.join(covered.hint("merge"), same, "left").select(
         *[F.when(F.col("_covered").isNull(), text).otherwise(kept[0]).alias(c) if c == text_col else F.col(c) for c in columns],
         F.coalesce(F.size("_covered"), F.lit(0)).alias("lines_removed"),
     )

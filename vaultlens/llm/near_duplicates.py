@@ -130,9 +130,10 @@ def _likely_pairs(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFr
 def _confirmed(likely: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(ids, "id", "left_semi").mapInPandas(_set_writer(words), "id long, shingles binary"), "shingle-sets")
+    sets = stored(texts.join(ids.hint("merge"), "id", "left_semi").mapInPandas(_set_writer(words), "id long, shingles binary"), "shingle-sets")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    both = likely.join(left, "a").join(right, "b")
+    # Never broadcast: Spark would decide by the size of the compressed files.
+    both = likely.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
     return stored(both.where(_similar(round(100 * similarity))("a_set", "b_set")).select("a", "b"), "links")
 
 
