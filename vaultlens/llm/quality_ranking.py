@@ -92,10 +92,13 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     The threshold is the quantile of their scores that divides the labels best. Without both
     kinds of label every text scores 0.5, and so counts as good.
     """
-    measures = text_measures(text_or_empty(text_col))
-    measured = docs.select(F.col(id_col).alias("id"), *[c.alias(name) for name, c in measures.items()])
+    measures = text_measures(F.col("text"))
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     known = labels.where("quality in (0, 1)").select(F.col(id_col).alias("id"), "quality").distinct()
-    sample = measured.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(rows).collect()
+    order = F.xxhash64("id"), "id", "quality"
+    chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(*order).limit(rows)
+    measured = texts.join(F.broadcast(chosen), "id").select("id", "quality", *[c.alias(name) for name, c in measures.items()])
+    sample = measured.orderBy(*order, *measures).limit(rows).collect()
     values = np.array([[r[name] for name in measures] for r in sample], float).reshape(len(sample), len(measures))
     quality = np.array([r["quality"] for r in sample], int)
     if len(set(quality.tolist())) < 2:
