@@ -156,23 +156,28 @@ def _with_pivots(in_bands: DataFrame) -> DataFrame:
 def _unconnected(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Pairs of different components whose minima agree, out of each row's list of members.
 
-    Only as many pairs leave a list as hold its groups of likely pairs together.
+    Only as many pairs leave a list as hold its groups of likely pairs together. Where two blocks
+    meet, the groups inside each are known from the block's own list, and only pairs that join
+    groups of both leave.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.empty((0, 2), np.int64)]
             for main, met in zip(batch["main"], batch["met"], strict=True):
-                ids, component = (np.array([m[name] for m in met], np.int64) for name in ("id", "component"))
+                ids, component, block = (np.array([m[name] for m in met], np.int64) for name in ("id", "component", "block"))
                 sketches = np.frombuffer(b"".join(m["sketch"] for m in met), np.uint8).reshape(len(met), -1)
                 group = np.arange(len(met))
-                for i in np.flatnonzero(component != main):
-                    near = np.flatnonzero(component != component[i])
-                    near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
-                    joined, first = np.unique(group[near], return_index=True)
-                    near = near[first][joined != group[i]]
-                    group[np.isin(group, joined)] = group[i]
-                    found.append(np.sort(np.column_stack([np.full(len(near), ids[i]), ids[near]]), axis=1))
+                two_blocks = block.min() != block.max()
+                for across in (False, True) if two_blocks else (False,):
+                    for i in np.flatnonzero(component != main):
+                        near = np.flatnonzero((component != component[i]) & ((block != block[i]) == across) & (group != group[i]))
+                        near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
+                        joined, first = np.unique(group[near], return_index=True)
+                        group[np.isin(group, joined)] = group[i]
+                        if across == two_blocks:
+                            near = near[first]
+                            found.append(np.sort(np.column_stack([np.full(len(near), ids[i]), ids[near]]), axis=1))
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     return compare
@@ -196,7 +201,7 @@ def _missed_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    met = dealt.groupBy("band", "main", *meeting).agg(F.collect_list(F.struct("id", "component", "sketch")).alias("met"))
+    met = dealt.groupBy("band", "main", *meeting).agg(F.collect_list(F.struct("id", "component", "block", "sketch")).alias("met"))
     return met.select("main", "met").mapInPandas(_unconnected(least), "a long, b long").distinct()
 
 
