@@ -6,6 +6,7 @@ import os
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from vaultlens.llm.components import connected_components
@@ -46,8 +47,11 @@ def test_components_of_a_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_near_copies_match_brute_force(spark, documents):
+@pytest.mark.parametrize(("block", "set_bytes"), [(256, 1 << 20), (4, 2000)])
+def test_near_copies_match_brute_force(documents, monkeypatch, block, set_bytes):
     """Copies of one text with single words changed: most are linked through the original only."""
+    monkeypatch.setattr("vaultlens.llm.near_duplicates.BLOCK", block)
+    monkeypatch.setattr("vaultlens.llm.near_duplicates.SET_BYTES", set_bytes)
     rng = random.Random(5)
     base = [f"w{rng.randrange(400)}" for _ in range(80)]
     texts = [" ".join(base)]
