@@ -19,10 +19,10 @@ def _toward_smallest(neighbours: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hang each node's larger neighbours on its smallest neighbour."""
+    """Hang each node's larger neighbours on its smallest neighbour: one row for each link."""
     both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
     stars = _toward_smallest(both, "large-star").where("other > node")
-    return stars.select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
+    return stars.select(F.col("other").alias("node"), F.col("low").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -33,10 +33,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return stars.select(moved, F.col("low").alias("other")).where("node > other").distinct()
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Equal for equal sets of links, whatever their order."""
-    mixed = F.xxhash64("node", "other")
-    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, other))"), F.sum(F.shiftright(mixed, 20))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that hangs on none itself."""
+    ends = F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs")), F.struct(F.col("other").alias("id"), F.lit(0).alias("hangs"))))
+    nodes = links.select(ends.alias("end")).groupBy("end.id").agg(F.sum("end.hangs").alias("hangs"), F.min("end.hangs").alias("least"))
+    return nodes.where("hangs > 1 or (hangs = 1 and least = 0)").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,12 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     kept = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     edges = stored(kept.distinct(), "links")
-    seen = _fingerprint(edges)
-    while seen[0]:
+    while not _are_stars(edges):
         edges = stored(_small_star(stored(_large_star(edges), "large-star")), "small-star")
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
     roots = edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return edges.select("node", F.col("other").alias("component")).unionByName(roots)

@@ -206,13 +206,13 @@ def _missed_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame
 
 
 def _compare_sets(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Similar pairs of different components out of each row's list of members with full sets."""
+    """Pairs of components with similar members, out of each row's list of members with full sets."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.empty((0, 2), np.int64)]
             for met in batch["met"]:
-                ids, component, block = (np.array([m[name] for m in met], np.int64) for name in ("id", "component", "block"))
+                component, block = (np.array([m[name] for m in met], np.int64) for name in ("component", "block"))
                 sets = [np.frombuffer(m["shingles"], np.uint64) for m in met]
                 sizes = np.array([len(x) for x in sets])
                 every, begins = np.concatenate(sets), np.cumsum(sizes) - sizes
@@ -220,16 +220,17 @@ def _compare_sets(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
                 for i, own in enumerate(sets):
                     at = np.minimum(np.searchsorted(own, every), len(own) - 1)
                     common = np.add.reduceat((own[at] == every).astype(np.int64), begins)
-                    near = (100 * common >= percent * (sizes + len(own) - common)) & (component != component[i]) & (ids > ids[i])
+                    near = (100 * common >= percent * (sizes + len(own) - common)) & (component < component[i])
                     near &= (block != block[i]) | (not across)
-                    found.append(np.column_stack([np.full(near.sum(), ids[i]), ids[near]]))
-            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                    joined = np.unique(component[near])
+                    found.append(np.column_stack([joined, np.full(len(joined), component[i])]))
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     return compare
 
 
-def _links_within(missed: DataFrame, components: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links between documents of different components that likely pairs hold together.
+def _links_between(missed: DataFrame, components: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links between different components of which likely pairs hold members together.
 
     Texts that share one long passage can make very many likely pairs and hardly a link. So the
     pairs are not listed with their sets: their connected groups are dealt into blocks of about
@@ -246,7 +247,7 @@ def _links_within(missed: DataFrame, components: DataFrame, texts: DataFrame, wo
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    met = dealt.groupBy("clump", *meeting).agg(F.collect_list(F.struct("id", "component", "block", "shingles")).alias("met"))
+    met = dealt.groupBy("clump", *meeting).agg(F.collect_list(F.struct("component", "block", "shingles")).alias("met"))
     return met.select("met").mapInPandas(_compare_sets(round(100 * similarity)), "a long, b long")
 
 
@@ -279,13 +280,15 @@ def near_duplicates(
     pairs = members.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     links = _confirmed(stored(_likely_pairs(pairs, reps, least), "likely-pairs"), texts, words, similarity)
     components = stored(connected_components(links), "components")
+    groups = classes.join(components, F.col("first_id") == F.col("node"), "left")
+    groups = groups.select("set_key", F.coalesce("component", "first_id").alias("component"))
     missed = stored(_missed_pairs(members, components, reps, least), "missed-pairs")
     if not missed.isEmpty():
-        more = stored(_links_within(missed, components, texts, words, similarity), "links")
-        components = stored(connected_components(links.unionByName(more)), "components")
-
-    groups = classes.join(components, F.col("first_id") == F.col("node"), "left")
-    groups = stored(groups.select("set_key", F.coalesce("component", "first_id").alias("component")), "groups")
+        more = connected_components(stored(_links_between(missed, components, texts, words, similarity), "component-links"))
+        joined = stored(more.withColumnRenamed("component", "joined"), "joined-components")
+        groups = groups.join(joined, F.col("component") == F.col("node"), "left")
+        groups = groups.select("set_key", F.coalesce("joined", "component").alias("component"))
+    groups = stored(groups, "groups")
     found = sketched.select("id", "n_shingles", "set_key").join(groups, "set_key", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return found.select(
