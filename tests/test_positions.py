@@ -64,3 +64,12 @@ def test_filters_and_branch_costs(spark):
     costs = {r["country"]: r["total_operating_cost"] for r in positions.country_branch_costs(t).collect()}
     assert costs == {"Colômbia": 15.0, None: 0.0}
     assert [r["country"] for r in positions.list_countries(t.customers).collect()] == ["Colômbia"]
+
+
+def test_filter_matches_any_country_in_both_unicode_forms(spark):
+    from vaultlens.operators.cleaning import filter_customers
+
+    composed, decomposed = "Cura\u00e7ao", "Curac\u0327ao"
+    customers = tables(spark, customers=[("C1", composed, "retail", None), ("C2", f" {decomposed.upper()}", "retail", None), ("C3", "Curacao", "retail", None)]).customers
+    for given in (composed, decomposed):
+        assert {r["customer_id"] for r in filter_customers(customers, country=given).collect()} == {"C1", "C2"}

@@ -7,7 +7,8 @@ import datetime as dt
 from build import D, tables
 from pyspark.sql import functions as F
 
-from vaultlens.operators.ingest import ingest_bank_tables
+from vaultlens.operators import ingest
+from vaultlens.operators.ingest import ingest_bank_tables, tag_rows
 from vaultlens.operators.quality import check_integrity
 from vaultlens.operators.skew import hot_keys, skew_join
 
@@ -71,10 +72,19 @@ def test_ingest_laws_and_rerun(spark, scratch):
     reasons = {(r["table_name"], r["record_key"]): r["reason"] for r in spark.table("ingest_test_db.quarantine").collect()}
     assert reasons[("accounts", "A2")] == "unknown customer_id"
     assert reasons[("customers", "C2")] == "null segment"
+    assert first["customers"]["duplicates_dropped"] == 1
     again = {r["table_name"]: r.asDict() for r in ingest_bank_tables(t, "ingest_test_db", scratch).collect()}
     assert again == first
 
 
+def test_ingest_shows_a_lost_row(spark, scratch, monkeypatch):
+    """A fault that loses an account on its way is not reported as a duplicate."""
+    monkeypatch.setattr(ingest, "tag_rows", lambda df, table, parent: tag_rows(df, table, parent).where("_copies > 1 or _reason is null"))
+    found = {r["table_name"]: r for r in ingest_bank_tables(dirty(spark), "ingest_lost_db", scratch).collect()}
+    r = found["accounts"]
+    assert r["rows_read"] > r["duplicates_dropped"] + r["rows_quarantined"] + r["rows_written"]
+
+
 def test_skew_join_equals_plain_join(spark):
     big = spark.range(0, 20000).select(
         F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 500).cast("string"))).alias("k"),

@@ -44,6 +44,38 @@ def test_write_clustered_round_trip(spark, small, scratch):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_clustered_files_can_be_skipped_by_every_lookup(spark):
+    rows = spark.range(6000).selectExpr(
+        "concat('C', lpad(id % 997, 4, '0')) AS customer_id",
+        "concat('A', lpad(id % 997, 4, '0')) AS account_id",
+        "if(id % 2 = 0, 'checking', 'savings') AS account_type",
+        "if(id % 3 = 0, 'Retail', 'Energy') AS sector",
+        "cast(id % 5 = 0 AS int) AS default_flag",
+        "date_add(date'2024-01-01', cast(id % 90 AS int)) AS transaction_date",
+        "id AS loan_id",
+        "id AS transaction_id",
+    )
+    lookups = {
+        "accounts": {"customer_id": "'C0500'", "account_type": "'savings'"},
+        "loans": {"customer_id": "'C0500'", "sector": "'Energy'", "default_flag": "1"},
+        "transactions": {"account_id": "'A0500'", "transaction_date": "date'2024-02-10'"},
+    }
+    changed = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        for table, values in lookups.items():
+            files = catalog.clustered(rows, catalog.CLUSTER_KEYS[table]).groupBy(F.spark_partition_id())
+            for column, value in values.items():
+                spans = files.agg(F.min(column).alias("low"), F.max(column).alias("high"))
+                read = spans.where(f"{value} BETWEEN low AND high").count()
+                assert 0 < read <= 0.75 * spans.count(), (table, column, read)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_missing_or_mistyped_column_fails(spark):
     from vaultlens.model import RAW_SCHEMAS
 

@@ -75,7 +75,8 @@ def distinct_transactions(transactions: DataFrame, columns=None) -> DataFrame:
 
 def _same_text(c, value: str):
     """Row value equals ``value`` ignoring case, blanks and Unicode composition."""
-    return folded(canonical_country(c)) == folded(canonical_country(F.lit(value)))
+    row, given = (F.collate(folded(canonical_country(x)), "UNICODE_CI") for x in (F.col(c), F.lit(value)))
+    return row == given
 
 
 def filter_customers(customers: DataFrame, country: str | None = None, segment: str | None = None) -> DataFrame:

@@ -93,22 +93,23 @@ def train_default_model(t: Tables, model_path: str) -> DataFrame:
     """Fit on the labelled, non-held-out loans, save the model to ``model_path`` and return one
     row: n_train, n_test, positive_rate (defaults among test loans) and auc on the test loans.
 
-    The training rows are persisted for the optimizer's passes and released afterwards.
+    The labelled loans are persisted, so that fitting, testing and counting share one pass over
+    the joins that make their features, and released afterwards.
     """
-    labelled = loan_features(t).where(F.col("label").isNotNull())
-    train = labelled.where(~F.col("holdout")).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = loan_features(t).where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = _pipeline().fit(train)
+        model = _pipeline().fit(labelled.where(~F.col("holdout")))
+        model.write().overwrite().save(model_path)
+        test = model.transform(labelled.where(F.col("holdout")))
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(test)
+        report = labelled.agg(
+            F.count_if(~F.col("holdout")).alias("n_train"),
+            F.count_if(F.col("holdout")).alias("n_test"),
+            F.avg(F.when(F.col("holdout"), F.col("label"))).alias("positive_rate"),
+        ).withColumn("auc", F.lit(float(auc)))
+        return t.loans.sparkSession.createDataFrame([report.first()], report.schema)
     finally:
-        train.unpersist()
-    model.write().overwrite().save(model_path)
-    test = labelled.where(F.col("holdout"))
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    return labelled.agg(
-        F.count_if(~F.col("holdout")).alias("n_train"),
-        F.count_if(F.col("holdout")).alias("n_test"),
-        F.avg(F.when(F.col("holdout"), F.col("label"))).alias("positive_rate"),
-    ).withColumn("auc", F.lit(float(auc)))
+        labelled.unpersist()
 
 
 def score_loans(t: Tables, model_path: str) -> DataFrame:

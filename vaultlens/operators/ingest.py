@@ -50,8 +50,11 @@ _PARENTS = {
 INGEST_ORDER = ("customers", "branches", "statements", "accounts", "loans", "transactions")
 
 
-def curated_columns(df: DataFrame, table: str) -> DataFrame:
-    """Canonical category text and exact types: money to cents, rates to 4 places."""
+def curated_columns(df: DataFrame, table: str, *extra: str) -> DataFrame:
+    """Canonical category text and exact types: money to cents, rates to 4 places.
+
+    The columns in ``extra`` are passed on as they are.
+    """
     schema = CURATED_SCHEMAS[table]
     cols = []
     for f in schema.fields:
@@ -60,7 +63,7 @@ def curated_columns(df: DataFrame, table: str) -> DataFrame:
         if vocabulary is not None:
             c = canonical(c, vocabulary)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def _null_reason(df: DataFrame) -> Column:
@@ -85,7 +88,7 @@ def quarantine_rows(tagged: DataFrame, table: str) -> DataFrame:
         F.lit(RAW_NAMES[table]).alias("table_name"),
         F.col(PRIMARY_KEYS[table]).cast("string").alias("record_key"),
         F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*[c for c in tagged.columns if c != "_reason"])).alias("record"),
+        F.to_json(F.struct(*[c for c in tagged.columns if c not in ("_reason", "_copies")])).alias("record"),
     )
 
 
@@ -95,8 +98,9 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
     A row repeated whole is kept once; a remaining row is quarantined (with a reason) when a
     column is NULL or its customer or account is not among the written parent rows. Returns
     per input table: rows_read, duplicates_dropped, rows_quarantined, rows_written, where
-    rows_read = duplicates_dropped + rows_quarantined + rows_written. Rerunning replaces the
-    curated tables and the quarantine whole.
+    rows_read = duplicates_dropped + rows_quarantined + rows_written. Each is counted from the
+    data, so a lost row shows as a difference. Rerunning replaces the curated tables and the
+    quarantine whole.
 
     Each table is deduplicated, validated and tagged once; the tagged rows are checkpointed to
     the shared folder, and both the curated table and its quarantine are written from that
@@ -104,14 +108,19 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
     """
     spark = t.customers.sparkSession
     ensure_database(spark, database, location)
-    rejected = []
+    rejected, repeats = [], []
     for tb in INGEST_ORDER:
         parent = None
         if tb in _PARENTS:
             parent = spark.table(f"{database}.{CURATED_NAMES[_PARENTS[tb][1]]}")
-        tagged = tag_rows(curated_columns(getattr(t, tb).distinct(), tb), tb, parent).checkpoint()
-        replace_table(tagged.where(F.col("_reason").isNull()).drop("_reason"), database, CURATED_NAMES[tb], location)
+        raw = getattr(t, tb)
+        once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        tagged = tag_rows(curated_columns(once, tb, "_copies"), tb, parent).checkpoint()
+        accepted = tagged.where(F.col("_reason").isNull()).drop("_reason", "_copies")
+        replace_table(accepted, database, CURATED_NAMES[tb], location)
         rejected.append(quarantine_rows(tagged, tb))
+        dropped = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates_dropped")
+        repeats.append(tagged.agg(F.lit(RAW_NAMES[tb]).alias("table_name"), dropped))
     replace_table(reduce(DataFrame.unionByName, rejected), database, "quarantine", location)
     quarantined = spark.table(f"{database}.quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")
@@ -124,13 +133,12 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
         )
         for tb in INGEST_ORDER
     ]
-    counts = reduce(DataFrame.unionByName, rows).join(quarantined, "table_name", "left").fillna(
-        {"rows_quarantined": 0}
-    )
+    counts = reduce(DataFrame.unionByName, rows).join(reduce(DataFrame.unionByName, repeats), "table_name")
+    counts = counts.join(quarantined, "table_name", "left").fillna({"rows_quarantined": 0})
     return counts.select(
         "table_name",
         "rows_read",
-        (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_written")).alias("duplicates_dropped"),
+        "duplicates_dropped",
         "rows_quarantined",
         "rows_written",
     )

@@ -109,22 +109,25 @@ def write_tables(t: Tables, database: str, location: str, names: dict[str, str]
     return table_profile(back, names)
 
 
-# Sort keys that serve each table's usual lookups. Range partitioning on these keys (ending
-# in the row's own key) keeps a huge customer or account from landing in a single file.
+# Sort keys that serve each table's usual lookups. Columns with few values come first, so that
+# inside each of their values a file holds a narrow range of customers or accounts: a lookup by
+# any of the columns skips files. Range partitioning on these keys (ending in the row's own key)
+# keeps a huge customer or account from landing in a single file.
 CLUSTER_KEYS = {
     "customers": ["country", "segment", "customer_id"],
-    "accounts": ["customer_id", "account_type", "account_id"],
-    "loans": ["customer_id", "sector", "default_flag", "loan_id"],
-    "transactions": ["transaction_date", "account_id", "transaction_id"],
+    "accounts": ["account_type", "customer_id", "account_id"],
+    "loans": ["default_flag", "sector", "customer_id", "loan_id"],
+    "transactions": ["trunc(transaction_date, 'month')", "account_id", "transaction_date", "transaction_id"],
     "branches": ["country", "branch_id"],
     "statements": ["month"],
 }
 
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition on the keys and sort each file by them, so Parquet min/max statistics
-    let a lookup on the leading keys skip whole files and row groups."""
-    return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    """Range-partition on the keys (SQL expressions) and sort each file by them, so Parquet
+    min/max statistics let lookups skip whole files and row groups."""
+    order = [F.expr(k).asc_nulls_first() for k in keys]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_clustered(t: Tables, database: str, location: str, names: dict[str, str] | None = None) -> DataFrame:
