@@ -407,6 +407,10 @@ def default_rate_by_rate_band(spark, root) -> DataFrame:
     return risk.default_rate_by_rate_band(_t(spark, root))
 
 
+def loan_vintage_default_rates(spark, root) -> DataFrame:
+    return risk.loan_vintage_default_rates(_t(spark, root), spark.read.parquet(f"{root}/loan_originations.parquet"))
+
+
 def customer_cohorts(spark, root) -> DataFrame:
     return positions.customer_cohorts(_t(spark, root))
 

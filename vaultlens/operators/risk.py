@@ -14,7 +14,7 @@ from ..functions.numeric import pct_or_null, round2, safe_pct
 from ..functions.text import canonical_sector
 from ..model import DEFAULT_PARAMS, Params, Tables
 from .balance import deposit_totals, ldr_expr
-from .cleaning import distinct_loans
+from .cleaning import distinct_customers, distinct_loans, distinct_rows
 from .combine import attach_total, side_by_side
 
 
@@ -292,3 +292,36 @@ def default_rate_by_rate_band(t: Tables, band_width: float = 0.02) -> DataFrame:
     return grouped.withColumn("default_rate", safe_pct(F.col("defaulted_loans"), F.col("num_loans"))).orderBy(
         F.asc_nulls_first("segment"), F.asc_nulls_first("rate_band_pct")
     )
+
+
+def loan_vintage_default_rates(t: Tables, originations: DataFrame) -> DataFrame:
+    """Default rates by the loans' year of origination, the borrowers' join year and the sector.
+
+    Shows how cohorts of loans age. ``originations`` holds an origination_date per loan_id. A loan
+    without an origination or borrower counts under a NULL year. Loans are aggregated per customer
+    before they meet the customers, so no borrower becomes a hot key.
+    """
+    loans = distinct_loans(t.loans, ["customer_id", "sector", "loan_amount", "default_flag"]).withColumn("sector", canonical_sector("sector"))
+    started = distinct_rows(originations, "loan_id", ["origination_date"])
+    started = started.select("loan_id", F.year("origination_date").alias("origination_year"))
+    defaulted = F.coalesce(F.col("default_flag") == 1, F.lit(False))
+    per_customer = loans.join(started, "loan_id", "left").groupBy("customer_id", "origination_year", "sector").agg(
+        F.count(F.lit(1)).alias("num_loans"),
+        F.count_if(defaulted).alias("defaulted_loans"),
+        F.coalesce(F.sum("loan_amount"), F.lit(0.0)).alias("total_loans"),
+        F.coalesce(F.sum(F.when(defaulted, F.col("loan_amount"))), F.lit(0.0)).alias("defaulted_amount"),
+    )
+    joined = distinct_customers(t.customers).select("customer_id", F.year("join_date").alias("join_year"))
+    sums = ("num_loans", "defaulted_loans", "total_loans", "defaulted_amount")
+    vintages = per_customer.join(joined, "customer_id", "left").groupBy("origination_year", "join_year", "sector").agg(*[F.sum(c).alias(c) for c in sums])
+    return vintages.select(
+        "origination_year",
+        "join_year",
+        "sector",
+        "num_loans",
+        "defaulted_loans",
+        safe_pct("defaulted_loans", "num_loans").alias("default_rate"),
+        "total_loans",
+        "defaulted_amount",
+        F.when(F.col("total_loans") > 0, safe_pct("defaulted_amount", "total_loans")).otherwise(0.0).alias("default_rate_by_value"),
+    )
