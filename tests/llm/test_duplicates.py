@@ -81,6 +81,47 @@ def test_repeated_passages_lose_their_later_copies(documents):
     assert got == {0: ("p\n q\n\nr\nown", 0), 1: ("x\ny", 3), 2: ("p\nq\nz", 0), 3: ("", 3), 4: ("l", 4)}
 
 
+def test_repeated_passages_are_found_inside_lines(documents):
+    """A long passage loses its later copies wherever it was pasted, and one word less keeps them."""
+    passage = [f"w{i}" for i in range(50)]
+    long, short = " ".join(passage), " ".join(passage[:49])
+    broken = "\n".join([" ".join(passage[:20]), " ".join(passage[20:])])
+    docs = documents(f"One line: {long} end.", f"a\nb {long} c\nd", long, f"x {short} y", f"e\nf {broken}\n\ng", f"{long}\n h")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_windows(docs).collect()}
+    assert got == {
+        0: (f"One line: {long} end.", 0),
+        1: ("a\nb c\nd", 1),
+        2: ("", 1),
+        3: (f"x {short} y", 0),
+        4: ("e\nf\n\ng", 2),
+        5: (" h", 1),
+    }
+
+
+def test_every_long_passage_is_found(documents):
+    """Random texts with pasted passages against a comparison of all their windows."""
+    rng = random.Random(3)
+    texts = []
+    for _ in range(60):
+        words = [f"v{min(rng.randrange(300), rng.randrange(300))}" for _ in range(rng.randrange(20, 200))]
+        if texts:
+            other = rng.choice(texts)
+            start, at = rng.randrange(len(other)), rng.randrange(len(words))
+            words[at:at] = other[start : start + rng.randrange(45, 90)]
+        texts.append(words)
+    seen, left = set(), {}
+    for i, words in enumerate(texts):
+        covered = set()
+        for at in range(len(words) - 49):
+            window = tuple(words[at : at + 50])
+            covered |= set(range(at, at + 50)) if window in seen else set()
+            seen.add(window)
+        left[i] = [w for at, w in enumerate(words) if at not in covered]
+    assert sum(map(len, left.values())) < sum(map(len, texts))
+    got = {r["doc_id"]: r["text"].split() for r in remove_repeated_windows(documents(*map(" ".join, texts))).collect()}
+    assert got == left
+
+
 def test_odd_rows(spark, odd_documents, scratch):
     exact = exact_duplicates(spark, _saved(odd_documents, scratch)).collect()
     assert sorted(r["group_size"] for r in exact) == [1, 1, 2, 2, 3, 3, 3]

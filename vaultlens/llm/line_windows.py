@@ -1,4 +1,4 @@
-"""Removes passages that repeat across a corpus, found as windows of consecutive lines."""
+"""Removes passages that repeat across a corpus: runs of consecutive lines, and runs of words wherever they stand."""
 
 from __future__ import annotations
 
@@ -7,75 +7,225 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-#: Lines in a window. A shorter repeated passage is left alone.
+#: Lines in a window. Fewer repeated lines are left alone, unless they hold a passage of WORDS words.
 WINDOW = 3
+#: Words from which on a repeated passage is removed, whatever its lines are.
+WORDS = 50
+#: Words hashed at an anchor. Of the first words of any WORDS - ANCHOR + 1 successive anchors the
+#: one with the smallest hash is taken, so equal passages of WORDS words share an anchor at least.
+ANCHOR = 25
 BLANKS = " \t\r\u000b\f"
+SPACES = BLANKS + "\n"
 
 
-def _windows(text: Column, size: int) -> Column:
-    """Two hashes of every ``size`` consecutive lines, with the positions of the first and last.
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once and not at every place where it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _upto(last: Column) -> Column:
+    """0 to ``last``; empty below 0."""
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(SPACES)), r"\s+"), lambda w: F.xxhash64(w))
+
+
+def _run(hashes: Column, i: Column, size: int) -> list[Column]:
+    """``size`` elements from ``i`` on. A slice would copy the whole array each time."""
+    return [hashes[i + j] for j in range(size)]
+
+
+def _least_ahead(values: Column, size: int) -> Column:
+    """For each element the smallest of it and the ``size`` - 1 after it, from minima over ever longer runs."""
+
+    def reach(run: int, values: Column) -> Column:
+        if run == size:
+            return values
+        step = min(run, size - run)
+        return _bound(F.transform(values, lambda x, i: F.least(x, F.get(values, i + step))), lambda longer: reach(run + step, longer))
+
+    return _bound(values, lambda values: reach(1, values))
+
+
+def _word_count(line: Column) -> Column:
+    trimmed = F.btrim(line, F.lit(BLANKS))
+    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+")))
+
+
+def _solid_lines(text: Column) -> Column:
+    """The lines without outer white space, blank ones left out."""
+    return F.filter(F.transform(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != "")
 
-    Lines are compared without outer white space, and blank lines are skipped.
-    """
-    lines = F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(BLANKS)).alias("line")))
-    solid = F.filter(lines, lambda x: x["line"] != "")
 
-    def window(run: Column) -> Column:
-        line = [run[i]["line"] for i in range(size)]
+def _line_windows(text: Column, size: int) -> Column:
+    """Two hashes of every ``size`` consecutive solid lines, with the numbers of the first and last."""
+
+    def window(lines: Column, i: Column) -> Column:
+        line = _run(lines, i, size)
         return F.struct(
-            F.xxhash64(*line).alias("h1"),
-            F.xxhash64(F.lit("second"), *reversed(line)).alias("h2"),
-            run[0]["at"].alias("first"),
-            run[size - 1]["at"].alias("last"),
+            F.xxhash64(*line).alias("h1"), F.xxhash64(F.lit("second"), *reversed(line)).alias("h2"), i.alias("first"), (i + size - 1).alias("last")
         )
 
-    def windows(found: Column) -> Column:
-        starts = F.when(F.size(found) >= size, F.sequence(F.lit(0), F.size(found) - size)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: window([found[i + j] for j in range(size)]))
+    return _bound(_solid_lines(text), lambda lines: F.transform(_upto(F.size(lines) - size), lambda i: window(lines, i)))
 
-    # Bound once, so that the lines are split once per document and not once per window.
-    return F.flatten(F.transform(F.array(solid), windows))
 
+def _in_words(text: Column, spans: Column) -> Column:
+    """Spans of solid lines as spans of words."""
+    line_of = F.flatten(F.transform(_solid_lines(text), lambda line, at: F.array_repeat(at, F.size(F.split(line, r"\s+")))))
+    begins = _bound(line_of, lambda of: F.filter(_upto(F.size(of)), lambda i: (i == 0) | (i == F.size(of)) | (F.get(of, i) != F.get(of, i - 1))))
+    return _bound(begins, lambda b: F.transform(spans, lambda s: F.struct(b[s["first"]].alias("first"), (b[s["last"] + 1] - 1).alias("last"))))
 
-def repeated_lines(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text_hash, lines): positions of the lines covered by later occurrences of a window.
 
-    A window's first occurrence is the one with the smallest id, then the smallest position.
-    """
-    windows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).contains("\n")).select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.explode(_windows(F.col(text_col), size)).alias("w")
+def _anchors(text: Column) -> Column:
+    """The anchors of a text: a hash of ANCHOR words and the position of the first; ``last`` is null."""
+
+    def anchors(hashes: Column) -> Column:
+        # The position in the lower half makes the first of equal hashes the smallest.
+        ranked = F.transform(hashes, lambda h, i: F.shiftleft(h, 32) + i)
+        chosen = F.slice(_least_ahead(ranked, WORDS - ANCHOR + 1), 1, F.greatest(F.size(hashes) - WORDS + 1, F.lit(0)))
+        first = F.transform(F.array_distinct(chosen), lambda r: r.bitwiseAND(0xFFFFFFFF).cast("int"))
+        return F.transform(
+            first,
+            lambda i: F.struct(
+                F.xxhash64(*_run(hashes, i, ANCHOR)).alias("h1"), F.lit(0).cast("long").alias("h2"), i.alias("first"), F.lit(None).cast("int").alias("last")
+            ),
+        )
+
+    return _bound(_word_hashes(text), anchors)
+
+
+def _passages(text: Column, anchors: Column) -> Column:
+    """Two hashes of every WORDS consecutive words that hold one of the anchors, with the position of the first."""
+
+    def starts(anchors: Column, words: Column) -> Column:
+        def reached(anchor: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(anchors, i - 1), F.lit(-1))
+            low, high = F.greatest(anchor - (WORDS - ANCHOR), before + 1), F.least(anchor, words - WORDS)
+            return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+        return F.flatten(F.transform(anchors, reached))
+
+    def passage(words: Column, i: Column) -> Column:
+        return _bound(F.array(*_run(words, i, WORDS)), lambda p: F.struct(F.xxhash64(p).alias("h1"), F.hash(p).alias("h2"), i.alias("first")))
+
+    return _bound(
+        _word_hashes(text), lambda words: F.transform(_bound(F.array_sort(anchors), lambda a: starts(a, F.size(words))), lambda i: passage(words, i))
     )
-    windows = stored(windows.select("id", "text_hash", "w.*"), "line-windows")
-    place = F.struct("id", "text_hash", "first")
-    repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = stored(repeated.drop("n"), "repeated-windows")
-    later = windows.join(repeated, ["h1", "h2"]).where(place > F.col("origin"))
-    spans = later.groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
-    return spans.select("id", "text_hash", F.array_distinct(covered).alias("lines"))
 
 
-def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without the lines that repeat a passage of ``size`` or more lines.
+def _with_origin(windows: DataFrame, name: str) -> DataFrame:
+    """The windows that stand in several places, with the ``origin``: the smallest id, then the smallest position."""
+    repeated = windows.groupBy("h1", "h2").agg(F.min(_place()).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return windows.join(stored(repeated.drop("n"), name), ["h1", "h2"])
+
+
+def _place() -> Column:
+    return F.struct("id", "text_hash", "first")
 
-    The first occurrence of a passage stays, and so every removed line still stands somewhere.
-    Adds ``lines_removed``; a column of that name in the input is replaced. All rows stay: a
-    document that only repeats others ends with an empty text. Texts without repeated windows are
-    unchanged to the byte, null texts too. Rows without an id are not compared. Rows repeating a
-    whole row count as one place.
+
+def repeated_places(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, text_hash, spans, starts): where later occurrences of repeated passages stand.
+
+    ``spans`` has the first and last solid line of each window of lines, ``starts`` the first word
+    of each passage of WORDS words. The anchors tell which parts of a text can repeat, so that only
+    there every passage is hashed.
+    """
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    windows = texts.select("id", "text_hash", F.explode(F.concat(_line_windows(F.col("text"), size), _anchors(F.col("text")))).alias("w"))
+    windows = _with_origin(stored(windows.select("id", "text_hash", "w.*"), "windows"), "repeated-windows")
+    span = F.when(F.col("last").isNotNull() & (_place() > F.col("origin")), F.struct("first", "last"))
+    anchor = F.when(F.col("last").isNull(), F.col("first"))
+    marks = stored(windows.groupBy("id", "text_hash").agg(F.collect_set(span).alias("spans"), F.collect_set(anchor).alias("anchors")), "marks")
+
+    # Never broadcast: the positions are many times larger in memory than in their files, by whose
+    # size Spark would decide.
+    anchored = texts.join(marks.where(F.size("anchors") > 0).drop("spans").hint("merge"), ["id", "text_hash"])
+    passages = anchored.select("id", "text_hash", F.explode(_passages(F.col("text"), F.col("anchors"))).alias("p"))
+    later = _with_origin(stored(passages.select("id", "text_hash", "p.*"), "passages"), "repeated-passages").where(_place() > F.col("origin"))
+    starts = later.groupBy("id", "text_hash").agg(F.collect_set("first").alias("starts"))
+    found = marks.where(F.size("spans") > 0).drop("anchors").join(starts, ["id", "text_hash"], "full")
+    return found.select("id", "text_hash", *[F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("spans", "starts")])
+
+
+def _covered(spans: Column) -> Column:
+    """The words in the spans (first, last), whose ends are in the order of their beginnings."""
+
+    def own(spans: Column) -> Column:
+        # Each span gives its words up to the next span, so that none is listed twice.
+        return F.flatten(F.transform(spans, lambda s, i: F.sequence(s["first"], F.least(s["last"], F.get(spans, i + 1)["first"] - 1))))
+
+    return _bound(F.array_sort(spans), own)
+
+
+def _without(text: Column, covered: Column) -> Column:
+    """(text, lines): the text without the covered words, and the number of lines that lost any.
+
+    Lines that lose all their words go with their line break, and so do blank lines between them.
+    """
+    # Each piece is a word with the white space after it. The first piece has no word, and line
+    # breaks around the text make its first and last line like the others.
+    pieces = F.split(F.concat(F.lit("\n"), text, F.lit("\n")), r"(?<=\s)(?=\S)")
+
+    def joined(before: Column, after: Column) -> Column:
+        """The white space left where words between ``before`` and ``after`` are gone."""
+        both = F.concat(F.regexp_replace(before, r"[^\n]*$", ""), F.regexp_replace(after, r"^[^\n]*\n", ""))
+        return F.when(~after.contains("\n"), before).when(before.contains("\n"), both).otherwise(after)
+
+    def rebuilt(x: Column) -> Column:
+        pieces, left = x["pieces"], x["left"]
+
+        def piece(at: Column, i: Column) -> Column:
+            following = F.coalesce(F.get(left, i + 1), F.size(pieces))
+            word = F.rtrim(pieces[at], F.lit(SPACES))
+            space = F.substr(pieces[at], F.length(word) + 1)
+            last = pieces[following - 1]
+            gap = joined(space, F.substr(last, F.length(F.rtrim(last, F.lit(SPACES))) + 1))
+            return F.when(following == at + 1, pieces[at]).otherwise(F.concat(word, gap))
+
+        whole = F.array_join(F.transform(left, piece), "")
+        return _bound(whole, lambda t: F.substr(t, F.lit(2), F.greatest(F.length(t) - 2, F.lit(0))))
+
+    left = F.array_except(_upto(F.size(pieces) - 1), F.transform(covered, lambda i: i + 1))
+    line_of = F.flatten(F.transform(F.split(text, "\n", -1), lambda line, at: F.array_repeat(at, _word_count(line))))
+
+    def touched(of: Column) -> Column:
+        """Lines with a covered word, and the blank ones inside a run of covered words."""
+
+        def lines(words: Column, word: Column, at: Column) -> Column:
+            follows = (at > 0) & (F.get(words, at - 1) == word - 1)
+            return F.when(follows, F.sequence(F.get(of, word - 1), of[word])).otherwise(F.array(of[word]))
+
+        runs = _bound(F.array_sort(covered), lambda words: F.transform(words, lambda word, at: lines(words, word, at)))
+        return F.size(F.array_distinct(F.flatten(runs)))
+
+    return F.struct(_bound(F.struct(pieces.alias("pieces"), left.alias("left")), rebuilt).alias("text"), _bound(line_of, touched).alias("lines"))
+
+
+def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without the passages that repeat ``size`` or more lines, or WORDS or more words.
+
+    Words are compared without the white space between them, so a passage is found wherever in a
+    line it was pasted. The first occurrence of a passage stays, and so everything removed still
+    stands somewhere. Adds ``lines_removed``, the number of lines removed in whole or in part; a
+    column of that name in the input is replaced. All rows stay: a document that only repeats
+    others ends with an empty text. Texts without repeated passages are unchanged to the byte,
+    null texts too. Rows without an id are not compared. Rows repeating a whole row count as one
+    place.
     """
-    covered = stored(repeated_lines(docs, size, id_col, text_col), "covered-lines").select(
-        F.col("id").alias("_covered_id"), F.col("text_hash").alias("_covered_hash"), F.col("lines").alias("_covered")
+    found = stored(repeated_places(docs, size, id_col, text_col), "repeated-places").select(
+        F.col("id").alias("_covered_id"), F.col("text_hash").alias("_covered_hash"), F.col("spans").alias("_spans"), F.col("starts").alias("_starts")
     )
     text = F.col(text_col)
     same = (F.col(id_col) == F.col("_covered_id")) & (F.xxhash64(text) == F.col("_covered_hash"))
-    lines = F.split(text, "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
-    kept = F.transform(F.array(F.struct(lines.alias("l"), left.alias("at"))), lambda x: F.array_join(F.transform(x["at"], lambda i: x["l"][i]), "\n"))
+    passages = F.transform("_starts", lambda i: F.struct(i.alias("first"), (i + WORDS - 1).alias("last")))
+    covered = F.array_union(_covered(_in_words(text, F.col("_spans"))), _covered(passages))
+    left = F.when(F.col("_covered_id").isNotNull(), _bound(covered, lambda c: _without(text, c)))
     columns = [c for c in docs.columns if c != "lines_removed"]
-    # Never broadcast: the positions are many times larger in memory than in their files, by whose
-    # size Spark would decide.
-    return docs.join(covered.hint("merge"), same, "left").select(
-        *[F.when(F.col("_covered").isNull(), text).otherwise(kept[0]).alias(c) if c == text_col else F.col(c) for c in columns],
-        F.coalesce(F.size("_covered"), F.lit(0)).alias("lines_removed"),
+    # Never broadcast, as above.
+    joined = docs.join(found.hint("merge"), same, "left").select(*columns, left.alias("_left"))
+    return joined.select(
+        *[F.coalesce("_left.text", text).alias(c) if c == text_col else F.col(c) for c in columns],
+        F.coalesce("_left.lines", F.lit(0)).alias("lines_removed"),
     )
