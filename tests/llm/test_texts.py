@@ -50,6 +50,19 @@ def test_values_keep_their_format_and_stay_linked(documents, odd_documents):
     assert same.exceptAll(odd_documents).count() == 0 and same.columns == odd_documents.columns
 
 
+def test_card_numbers_beside_other_numbers(documents):
+    """All numbers are made up for the test."""
+    card, solid, amex = "4111 1111 1111 1111", "5500005555555559", "3782 822463 10005"
+    texts = [f"{card} {solid}", f"{solid} {card}", f"{card} {card}", f"2 {card}", f"2024 {card} 123", f"{card} 97.51.17.173", f"{solid} 97.51.17.173"]
+    texts += [f"12 {solid}", f"{amex} {card}", f"7 {amex}", f"{card} 1980-02-29", "411 1111 1111 11111"]
+    got = [r["text"] for r in pseudonymise(documents(*texts), "key").orderBy("doc_id").collect()]
+    for text, new in zip(texts, got, strict=True):
+        assert [len(x) for x in text.split() if "." not in x] == [len(x) for x in new.split() if "." not in x]
+        for hidden in (card, solid, amex, "97.51.17.173", "1980-02-29", "411 1111 1111 11111"):
+            assert hidden not in new, (text, new)
+    assert got[3].startswith("2 ") and got[4].startswith("2024 ") and got[4].endswith(" 123") and got[7].startswith("12 ")
+
+
 def test_pipeline(spark, data_root):
     root, docs = f"{data_root}/sf0.001", None
     docs = spark.read.parquet(f"{root}/documents.parquet")

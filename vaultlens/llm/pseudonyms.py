@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Card numbers in groups of four, with all such groups beside them, of which some may be other
+#: numbers; a date after them is not taken in, nor the start of an address or phone number.
+FOURS = r"\d{4}(?:[ -](?!(?:19|2[01])\d\d-\d\d-\d\d(?![\d-]))\d{4}(?![\d.]\d|\d)){3,}+(?:[ -]\d{3}(?![ .-]?\d))?"
+#: The usual layouts of a card number.
+LAYOUTS = rf"(?:{FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{13,19}})(?!\d)"
 #: What is looked for, as Java regular expressions, in order of preference at one position. The
 #: possessive quantifiers and look-behinds keep matching linear in long texts.
 PATTERNS = {
@@ -19,7 +24,9 @@ PATTERNS = {
     "date": r"(?<![\d-])(?:19|2[01])\d\d-\d\d-\d\d(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}+(?!\d)",
+    "card": rf"(?<!\d){LAYOUTS}",
+    # Digits grouped in another way, unless a card number of a usual layout follows among them.
+    "grouped card": rf"(?<!\d)(?!(?:\d{{1,12}}[ -]){{1,12}}{LAYOUTS})\d(?:[ -]?\d){{12,18}}(?!\.?\d)",
 }
 ANY = "|".join(PATTERNS.values())
 #: Dates are permuted as day numbers below DAY_BASE squared, from the first day on.
@@ -91,22 +98,52 @@ def _replaced(value: Column, key: str) -> Column:
     octets = F.transform(F.array(permute_number(number, 1 << 16, key)), lambda n: F.concat_ws(".", *[F.shiftright(n, s).bitwiseAND(255) for s in (24, 16, 8, 0)]))[0]
     is_address = F.forall(parts, lambda x: x < 256)
 
-    payload = F.transform(F.array(permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key)), lambda p: F.concat(p, check_digit(p)))[0]
     local = F.regexp_extract(value, r"^\+?\d{0,3}[ .-]?((?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4})$", 1)
 
-    is_card = F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
-
     return (
         F.when(value.contains("@"), email)
         .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), permute_text(value, key, hex_digits=True))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.when(is_day, date).otherwise(value))
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.when(is_address, octets).otherwise(value))
         .when(local != "", F.concat(F.substr(value, F.lit(1), F.length(value) - F.length(local)), permute_text(local, key)))
-        .when(is_card, payload)
+        .when(value.rlike(r"^\d{4}(?:[ -]\d{4}){3}"), _cards_in_fours(value, key))
+        .when(_is_card(value), _card(value, key))
         .otherwise(value)
     )
 
 
+def _is_card(value: Column) -> Column:
+    return F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
+
+
+def _card(value: Column, key: str) -> Column:
+    payload = permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
+    return F.transform(F.array(payload), lambda p: F.concat(p, check_digit(p)))[0]
+
+
+def _cards_in_fours(value: Column, key: str) -> Column:
+    """Groups of four digits in which each card number is replaced, from the left, and other groups stay."""
+
+    def step(done: Column, i: Column) -> Column:
+        at = i * 5 + 1
+        # 16 digits, or 19 where a group of three ends the value.
+        short, long = F.substr(value, at, F.lit(19)), F.substr(value, at, F.lit(23))
+        is_short = (F.length(short) == 19) & _is_card(short)
+        is_long = long.rlike(r"^(?:\d{4}[ -]){4}\d{3}$") & (F.length(value) == at + 22) & _is_card(long)
+        size = F.when(is_short, 19).when(is_long, 23).otherwise(0)
+
+        def add(size: Column) -> Column:
+            found = F.substr(value, at, size)
+            rest = F.when(size > 0, F.substr(value, at + size, F.lit(1))).otherwise(F.substr(value, at, F.lit(5)))
+            text = F.concat(done["text"], F.when(size > 0, _card(found, key)).otherwise(""), rest)
+            return F.struct(text.alias("text"), (i + F.when(size > 0, (size + 1) / 5).otherwise(1).cast("int")).alias("next"))
+
+        return F.when(i < done["next"], done).otherwise(F.transform(F.array(size), add)[0])
+
+    groups = F.sequence(F.lit(0), ((F.length(value) - 1) / 5).cast("int"))
+    return F.aggregate(groups, F.struct(F.lit("").alias("text"), F.lit(0).alias("next")), step)["text"]
+
+
 def check_digit(payload: Column) -> Column:
     """The Luhn check digit that completes a card number, separators ignored."""
     digits = F.reverse(F.split(F.regexp_replace(payload, "[ -]", ""), ""))
