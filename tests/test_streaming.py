@@ -66,6 +66,18 @@ def test_daily_totals_count_each_transaction_once(spark, scratch):
     assert res.where(F.col("total_amount") != F.col("inflow") + F.col("outflow")).count() == 0
 
 
+def test_a_later_run_takes_files_with_an_old_time(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    _write(spark, feed, "part1", [_row(1, 1)])
+    transaction_stream_ingest(spark, f"{feed}/*", out, ckpt)
+    _write(spark, feed, "part2", [_row(2, 2)])
+    for name in os.listdir(f"{feed}/part2"):
+        os.utime(f"{feed}/part2/{name}", (1_500_000_000, 1_500_000_000))
+    assert transaction_stream_ingest(spark, f"{feed}/*", out, ckpt).count() == 2
+
+
 def test_running_query_takes_files_as_they_arrive(spark, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Spark skips files that are older than the newest one by more than this; no file is too late here.
+MAX_FILE_AGE = "36500d"
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> DataFrame:
     """Stream the table at ``path``, a single Parquet file or a folder of part files.
 
@@ -17,4 +21,4 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | None = None
     path = path.rstrip("/")
     if not set("*?[{") & set(path):
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema or found).options(**options).parquet(path)
+    return spark.readStream.schema(schema or found).options(**{"maxFileAge": MAX_FILE_AGE} | options).parquet(path)
