@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from itertools import combinations
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultlens.llm.components import connected_components
 from vaultlens.llm.exact_duplicates import exact_duplicates
 from vaultlens.llm.line_windows import remove_repeated_windows
-from vaultlens.llm.near_duplicates import near_duplicates
+from vaultlens.llm.near_duplicates import BANDS, ROWS, _least_agreement, near_duplicates
 
 
 def _saved(df, scratch, name="docs"):
@@ -81,6 +82,13 @@ def test_repeated_passages_lose_their_later_copies(documents):
     assert got == {0: ("p\n q\n\nr\nown", 0), 1: ("x\ny", 3), 2: ("p\nq\nz", 0), 3: ("", 3), 4: ("l", 4)}
 
 
+def test_signatures_lose_fewer_pairs_than_bands():
+    """At the threshold itself, by the binomial distribution of equal minima."""
+    n = BANDS * ROWS
+    below = sum(comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(n + 1) if k / n < _least_agreement(0.8))
+    assert below < 0.1 * (1 - 0.8**ROWS) ** BANDS
+
+
 def test_repeated_passages_are_found_inside_lines(documents):
     """A long passage loses its later copies wherever it was pasted, and one word less keeps them."""
     passage = [f"w{i}" for i in range(50)]

@@ -116,8 +116,8 @@ def _similar(percent: int):
 
 
 def _least_agreement(similarity: float) -> float:
-    """Four standard deviations below the threshold, where a similar pair hardly ever falls."""
-    return similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    """Six standard deviations below the threshold, so that far fewer similar pairs fall below than share no band."""
+    return similarity - 6 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
 
 
 def _likely_pairs(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
