@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_duplicates, line_windows, mixing, near_duplicates, pseudonyms, quality_ranking, quality_rules, sharding, url_filter
+from . import (
+    exact_duplicates,
+    fill_in_middle,
+    line_windows,
+    merkle_manifest,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality_ranking,
+    quality_rules,
+    sharding,
+    shingle_join,
+    url_filter,
+)
 from .byte_pairs import BytePairs, token_count
 from .common import read_table
 
@@ -97,3 +110,36 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measures of every document and the verdict of the quality rules."""
     return quality_rules.apply_rules(read_table(spark, root, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of documents that share most of their four-word shingles."""
+    return shingle_join.join_similar(read_table(spark, root, "documents"), words=4, similarity=0.85)
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Checks a copy of the documents against their manifest.
+
+    In the copy a third of the documents, chosen by a checksum, had their text lower-cased; only
+    those that this changes fail.
+    """
+    docs = read_table(spark, root, "documents")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle_manifest.record_digest([*fields, F.col("text")])
+    claimed = F.when(altered, merkle_manifest.record_digest([*fields, lowered])).otherwise(leaf)
+    proofs = merkle_manifest.prove_rows(docs, leaf, claimed)
+    proof = F.col("before"), F.col("after")
+    checked = proofs.withColumn("folded_root", merkle_manifest.folded(F.col("claimed"), *proof))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(*proof).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def rearrange_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
