@@ -1,5 +1,4 @@
--- Reference result of run_sql (its example query: corporate customers' positive balances per country).
-SELECT c.country, count(DISTINCT c.customer_id) AS customers, count(a.account_id) AS accounts, sum(a.balance) AS balance
-FROM customers c JOIN accounts a ON a.customer_id = c.customer_id
-WHERE lower(trim(c.segment)) = 'corporate' AND a.balance > 0.0
-GROUP BY c.country
+-- Deposits and loans of corporate customers per country.
+SELECT country, count(*) AS customers, sum(num_deposit_accounts) AS accounts, sum(deposits) AS deposits,
+       sum(num_loans) AS loans, sum(loan_total) AS lent
+FROM pos WHERE segment = 'corporate' GROUP BY country
