@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("customers", "accounts", "loans", "bank_transactions", "branches", "financial_statements")
+RAW_TABLES = ("customers", "accounts", "loans", "bank_transactions", "branches", "financial_statements", "loan_originations", "customer_branches")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -15,8 +15,23 @@ from .functions.text import format_currency as _format_currency
 from .functions.text import format_percentage as _format_percentage
 from .generation import initialize, synthetic
 from .model import RAW_NAMES, Tables
-from .operators import balance, cleaning, default_model, ingest, positions, quality, risk, statements, transactions
-from .plans import pages, publish
+from .operators import (
+    balance,
+    cleaning,
+    default_model,
+    earnings,
+    history,
+    ingest,
+    losses,
+    positions,
+    quality,
+    risk,
+    shifts,
+    statements,
+    surveillance,
+    transactions,
+)
+from .plans import choices, pages, publish
 from .session import shared_dir
 from .sources import catalog
 from .sources import sql as sql_source
@@ -421,3 +436,50 @@ def monthly_net_flows_by_type(spark, root) -> DataFrame:
 
 def branch_cost_per_customer(spark, root) -> DataFrame:
     return positions.branch_cost_per_customer(_t(spark, root))
+
+
+def _extra(spark, root: str, name: str) -> DataFrame:
+    """A table beside the six main ones."""
+    return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+# Review lists over the transaction feed.
+def unusual_transactions(spark, root) -> DataFrame:
+    return surveillance.unusual_transactions(_t(spark, root))
+
+
+def structured_deposits(spark, root) -> DataFrame:
+    return surveillance.structured_deposits(_t(spark, root))
+
+
+def dormant_accounts(spark, root) -> DataFrame:
+    return surveillance.dormant_accounts(_t(spark, root))
+
+
+def net_flow_shifts(spark, root) -> DataFrame:
+    return shifts.net_flow_shifts(_t(spark, root))
+
+
+# Past month ends, earnings and expected losses.
+def month_end_balances(spark, root) -> DataFrame:
+    return history.month_end_balances(_t(spark, root))
+
+
+def profitability_trend(spark, root) -> DataFrame:
+    return history.profitability_trend(_t(spark, root), _extra(spark, root, "loan_originations"))
+
+
+def customer_profitability(spark, root) -> DataFrame:
+    return earnings.customer_profitability(_t(spark, root))
+
+
+def branch_performance(spark, root) -> DataFrame:
+    return earnings.branch_performance(_t(spark, root), _extra(spark, root, "customer_branches"))
+
+
+def credit_loss_distribution(spark, root) -> DataFrame:
+    return losses.credit_loss_distribution(_t(spark, root))
+
+
+def publish_filtered_pages(spark, root) -> DataFrame:
+    return choices.publish_filtered_pages(_t(spark, root), "vaultlens_choices", _out(spark, "choices"))
