@@ -64,9 +64,9 @@ def _line_windows(text: Column, size: int) -> Column:
 
     def window(lines: Column, i: Column) -> Column:
         line = _run(lines, i, size)
-        return F.struct(
-            F.xxhash64(*line).alias("h1"), F.xxhash64(F.lit("second"), *reversed(line)).alias("h2"), i.alias("first"), (i + size - 1).alias("last")
-        )
+        second, whole = F.xxhash64(F.lit("second"), *reversed(line)), F.lit(0).cast("long")
+        none = F.lit(None).cast("int").alias("at")
+        return F.struct(F.xxhash64(*line).alias("h1"), second.alias("h2"), whole.alias("around"), i.alias("first"), (i + size - 1).alias("last"), none)
 
     return _bound(_solid_lines(text), lambda lines: F.transform(_upto(F.size(lines) - size), lambda i: window(lines, i)))
 
@@ -79,19 +79,33 @@ def _in_words(text: Column, spans: Column) -> Column:
 
 
 def _anchors(text: Column) -> Column:
-    """The anchors of a text: a hash of ANCHOR words and the position of the first; ``last`` is null."""
+    """The anchors of a text: a hash of ANCHOR words, and where (``at``) the first of them stands.
+
+    ``first`` and ``last`` bound the words of all passages that hold the anchor, which ``h2`` and
+    ``around`` are hashes of.
+    """
+
+    def anchor(hashes: Column, i: Column) -> Column:
+        first = F.greatest(i - (WORDS - ANCHOR), F.lit(0))
+        around = F.struct((i - first).alias("before"), F.slice(hashes, first + 1, i + WORDS - first).alias("words"))
+        return _bound(
+            around,
+            lambda a: F.struct(
+                F.xxhash64(*_run(hashes, i, ANCHOR)).alias("h1"),
+                F.lit(0).cast("long").alias("h2"),
+                F.xxhash64(a).alias("around"),
+                first.alias("first"),
+                (first + F.size(a["words"]) - 1).alias("last"),
+                i.alias("at"),
+            ),
+        )
 
     def anchors(hashes: Column) -> Column:
         # The position in the lower half makes the first of equal hashes the smallest.
         ranked = F.transform(hashes, lambda h, i: F.shiftleft(h, 32) + i)
         chosen = F.slice(_least_ahead(ranked, WORDS - ANCHOR + 1), 1, F.greatest(F.size(hashes) - WORDS + 1, F.lit(0)))
-        first = F.transform(F.array_distinct(chosen), lambda r: r.bitwiseAND(0xFFFFFFFF).cast("int"))
-        return F.transform(
-            first,
-            lambda i: F.struct(
-                F.xxhash64(*_run(hashes, i, ANCHOR)).alias("h1"), F.lit(0).cast("long").alias("h2"), i.alias("first"), F.lit(None).cast("int").alias("last")
-            ),
-        )
+        places = F.transform(F.array_distinct(chosen), lambda r: r.bitwiseAND(0xFFFFFFFF).cast("int"))
+        return F.transform(places, lambda i: anchor(hashes, i))
 
     return _bound(_word_hashes(text), anchors)
 
@@ -115,38 +129,50 @@ def _passages(text: Column, anchors: Column) -> Column:
     )
 
 
-def _with_origin(windows: DataFrame, name: str) -> DataFrame:
-    """The windows that stand in several places, with the ``origin``: the smallest id, then the smallest position."""
-    repeated = windows.groupBy("h1", "h2").agg(F.min(_place()).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(stored(repeated.drop("n"), name), ["h1", "h2"])
-
-
 def _place() -> Column:
     return F.struct("id", "text_hash", "first")
 
 
+def _with_origin(windows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The windows that stand in several places, with the ``origin``: the smallest id, then the smallest position."""
+    repeated = windows.groupBy(*keys).agg(F.min(_place()).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return windows.join(stored(repeated.drop("n"), name), keys)
+
+
 def repeated_places(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text_hash, spans, starts): where later occurrences of repeated passages stand.
+    """(id, text_hash, lines, words, starts): where later occurrences of repeated passages stand.
+
+    ``lines`` has the first and last solid line of each window of lines, ``words`` the first and last
+    word of longer repeated parts, ``starts`` the first word of single passages of WORDS words.
 
-    ``spans`` has the first and last solid line of each window of lines, ``starts`` the first word
-    of each passage of WORDS words. The anchors tell which parts of a text can repeat, so that only
-    there every passage is hashed.
+    The anchors tell which parts of a text can repeat. Where the words around an anchor stand
+    earlier too, all its passages do. Only where the same anchor stands among different words, at
+    the ends of pasted parts, is every passage hashed, and for each such surrounding once.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     windows = texts.select("id", "text_hash", F.explode(F.concat(_line_windows(F.col("text"), size), _anchors(F.col("text")))).alias("w"))
-    windows = _with_origin(stored(windows.select("id", "text_hash", "w.*"), "windows"), "repeated-windows")
-    span = F.when(F.col("last").isNotNull() & (_place() > F.col("origin")), F.struct("first", "last"))
-    anchor = F.when(F.col("last").isNull(), F.col("first"))
-    marks = stored(windows.groupBy("id", "text_hash").agg(F.collect_set(span).alias("spans"), F.collect_set(anchor).alias("anchors")), "marks")
+    windows = stored(windows.select("id", "text_hash", "w.*"), "windows")
+    repeated = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), (F.min("around") < F.max("around")).alias("mixed")).where("n > 1")
+    windows = stored(windows.join(stored(repeated.drop("n"), "repeated-windows"), ["h1", "h2"]), "windows-in-several-places")
+    origins = windows.groupBy("h1", "h2", "around").agg(F.min(_place()).alias("origin"))
+    placed = windows.join(stored(origins, "origins"), ["h1", "h2", "around"])
+    later, span = _place() > F.col("origin"), F.struct("first", "last")
+    marks = placed.groupBy("id", "text_hash").agg(
+        F.collect_set(F.when(later & F.col("at").isNull(), span)).alias("lines"),
+        F.collect_set(F.when(later & F.col("at").isNotNull(), span)).alias("words"),
+        F.collect_set(F.when(~later & F.col("mixed"), F.col("at"))).alias("anchors"),
+    )
+    marks = stored(marks, "marks")
 
     # Never broadcast: the positions are many times larger in memory than in their files, by whose
     # size Spark would decide.
-    anchored = texts.join(marks.where(F.size("anchors") > 0).drop("spans").hint("merge"), ["id", "text_hash"])
+    anchored = texts.join(marks.where(F.size("anchors") > 0).select("id", "text_hash", "anchors").hint("merge"), ["id", "text_hash"])
     passages = anchored.select("id", "text_hash", F.explode(_passages(F.col("text"), F.col("anchors"))).alias("p"))
-    later = _with_origin(stored(passages.select("id", "text_hash", "p.*"), "passages"), "repeated-passages").where(_place() > F.col("origin"))
-    starts = later.groupBy("id", "text_hash").agg(F.collect_set("first").alias("starts"))
-    found = marks.where(F.size("spans") > 0).drop("anchors").join(starts, ["id", "text_hash"], "full")
-    return found.select("id", "text_hash", *[F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("spans", "starts")])
+    passages = stored(passages.select("id", "text_hash", "p.*"), "passages")
+    single = _with_origin(passages, ["h1", "h2"], "repeated-passages").where(_place() > F.col("origin"))
+    starts = single.groupBy("id", "text_hash").agg(F.collect_set("first").alias("starts"))
+    found = marks.where("size(lines) > 0 or size(words) > 0").drop("anchors").join(starts, ["id", "text_hash"], "full")
+    return found.select("id", "text_hash", *[F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("lines", "words", "starts")])
 
 
 def _covered(spans: Column) -> Column:
@@ -154,11 +180,22 @@ def _covered(spans: Column) -> Column:
 
     def own(spans: Column) -> Column:
         # Each span gives its words up to the next span, so that none is listed twice.
-        return F.flatten(F.transform(spans, lambda s, i: F.sequence(s["first"], F.least(s["last"], F.get(spans, i + 1)["first"] - 1))))
+        def words(s: Column, i: Column) -> Column:
+            last = F.least(s["last"], F.get(spans, i + 1)["first"] - 1)
+            return F.when(s["first"] <= last, F.sequence(s["first"], last)).otherwise(F.array().cast("array<int>"))
+
+        return F.flatten(F.transform(spans, words))
 
     return _bound(F.array_sort(spans), own)
 
 
+def _runs(words: Column) -> Column:
+    """Sorted numbers as runs of successive ones: (first, last)."""
+    first = F.filter(words, lambda w, i: F.coalesce(F.get(words, i - 1) != w - 1, F.lit(True)))
+    last = F.filter(words, lambda w, i: F.coalesce(F.get(words, i + 1) != w + 1, F.lit(True)))
+    return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+
 def _without(text: Column, covered: Column) -> Column:
     """(text, lines): the text without the covered words, and the number of lines that lost any.
 
@@ -168,39 +205,38 @@ def _without(text: Column, covered: Column) -> Column:
     # breaks around the text make its first and last line like the others.
     pieces = F.split(F.concat(F.lit("\n"), text, F.lit("\n")), r"(?<=\s)(?=\S)")
 
+    def space(piece: Column) -> Column:
+        return F.substr(piece, F.length(F.rtrim(piece, F.lit(SPACES))) + 1)
+
     def joined(before: Column, after: Column) -> Column:
         """The white space left where words between ``before`` and ``after`` are gone."""
         both = F.concat(F.regexp_replace(before, r"[^\n]*$", ""), F.regexp_replace(after, r"^[^\n]*\n", ""))
         return F.when(~after.contains("\n"), before).when(before.contains("\n"), both).otherwise(after)
 
-    def rebuilt(x: Column) -> Column:
-        pieces, left = x["pieces"], x["left"]
-
-        def piece(at: Column, i: Column) -> Column:
-            following = F.coalesce(F.get(left, i + 1), F.size(pieces))
-            word = F.rtrim(pieces[at], F.lit(SPACES))
-            space = F.substr(pieces[at], F.length(word) + 1)
-            last = pieces[following - 1]
-            gap = joined(space, F.substr(last, F.length(F.rtrim(last, F.lit(SPACES))) + 1))
-            return F.when(following == at + 1, pieces[at]).otherwise(F.concat(word, gap))
+    def rebuilt(pieces: Column, gaps: Column) -> Column:
+        def upto(gap: Column, i: Column) -> Column:
+            """What is left between the gap before and this one, with the white space that closes it."""
+            begin = F.when(i == 0, 0).otherwise(F.get(gaps, i - 1)["last"] + 2)
+            kept, closing = F.array_join(F.slice(pieces, begin + 1, gap["first"] - begin), ""), pieces[gap["first"]]
+            return F.concat(kept, F.rtrim(closing, F.lit(SPACES)), joined(space(closing), space(pieces[gap["last"] + 1])))
 
-        whole = F.array_join(F.transform(left, piece), "")
+        rest = F.slice(pieces, F.element_at(gaps, -1)["last"] + 3, F.size(pieces))
+        whole = F.concat(F.array_join(F.transform(gaps, upto), ""), F.array_join(rest, ""))
         return _bound(whole, lambda t: F.substr(t, F.lit(2), F.greatest(F.length(t) - 2, F.lit(0))))
 
-    left = F.array_except(_upto(F.size(pieces) - 1), F.transform(covered, lambda i: i + 1))
-    line_of = F.flatten(F.transform(F.split(text, "\n", -1), lambda line, at: F.array_repeat(at, _word_count(line))))
-
-    def touched(of: Column) -> Column:
+    def touched(line_of: Column, gaps: Column) -> Column:
         """Lines with a covered word, and the blank ones inside a run of covered words."""
 
-        def lines(words: Column, word: Column, at: Column) -> Column:
-            follows = (at > 0) & (F.get(words, at - 1) == word - 1)
-            return F.when(follows, F.sequence(F.get(of, word - 1), of[word])).otherwise(F.array(of[word]))
+        def lines(gap: Column, i: Column) -> Column:
+            first, before = line_of[gap["first"]], F.get(line_of, F.get(gaps, i - 1)["last"])
+            return line_of[gap["last"]] - first + F.when(before == first, 0).otherwise(1)
 
-        runs = _bound(F.array_sort(covered), lambda words: F.transform(words, lambda word, at: lines(words, word, at)))
-        return F.size(F.array_distinct(F.flatten(runs)))
+        return F.aggregate(F.transform(gaps, lines), F.lit(0), lambda a, b: a + b)
 
-    return F.struct(_bound(F.struct(pieces.alias("pieces"), left.alias("left")), rebuilt).alias("text"), _bound(line_of, touched).alias("lines"))
+    line_of = F.flatten(F.transform(F.split(text, "\n", -1), lambda line, at: F.array_repeat(at, _word_count(line))))
+    gaps = _bound(F.array_sort(covered), _runs)
+    parts = F.struct(pieces.alias("pieces"), line_of.alias("line_of"), gaps.alias("gaps"))
+    return _bound(parts, lambda p: F.struct(rebuilt(p["pieces"], p["gaps"]).alias("text"), touched(p["line_of"], p["gaps"]).alias("lines")))
 
 
 def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,19 +244,20 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
 
     Words are compared without the white space between them, so a passage is found wherever in a
     line it was pasted. The first occurrence of a passage stays, and so everything removed still
-    stands somewhere. Adds ``lines_removed``, the number of lines removed in whole or in part; a
+    stands somewhere; of a passage that overlaps itself, such as five equal lines, what comes before
+    the overlap stays. Adds ``lines_removed``, the number of lines removed in whole or in part; a
     column of that name in the input is replaced. All rows stay: a document that only repeats
     others ends with an empty text. Texts without repeated passages are unchanged to the byte,
     null texts too. Rows without an id are not compared. Rows repeating a whole row count as one
     place.
     """
     found = stored(repeated_places(docs, size, id_col, text_col), "repeated-places").select(
-        F.col("id").alias("_covered_id"), F.col("text_hash").alias("_covered_hash"), F.col("spans").alias("_spans"), F.col("starts").alias("_starts")
+        F.col("id").alias("_covered_id"), F.col("text_hash").alias("_covered_hash"), *[F.col(c).alias(f"_{c}") for c in ("lines", "words", "starts")]
     )
     text = F.col(text_col)
     same = (F.col(id_col) == F.col("_covered_id")) & (F.xxhash64(text) == F.col("_covered_hash"))
     passages = F.transform("_starts", lambda i: F.struct(i.alias("first"), (i + WORDS - 1).alias("last")))
-    covered = F.array_union(_covered(_in_words(text, F.col("_spans"))), _covered(passages))
+    covered = F.array_union(_covered(_in_words(text, F.col("_lines"))), F.array_union(_covered(F.col("_words")), _covered(passages)))
     left = F.when(F.col("_covered_id").isNotNull(), _bound(covered, lambda c: _without(text, c)))
     columns = [c for c in docs.columns if c != "lines_removed"]
     # Never broadcast, as above.
