@@ -27,6 +27,9 @@ COUNTERS = 1 << 18
 #: Sets that a task remembers, so as to list the shingles of repeated texts once.
 REMEMBERED = 1 << 18
 
+#: Up to this many ids (8 bytes each) are sent to the texts instead of shuffling the texts to them.
+SENT_IDS = 1 << 20
+
 Batches = Iterator[pd.DataFrame]
 
 
@@ -154,9 +157,9 @@ def _similar(percent: int):
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, classes: np.ndarray, percent: int) -> DataFrame:
     """The pairs (a, b) that the further orders leave and whose whole sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Joins with texts and sets are never broadcast: Spark would decide by the size of compressed files.
-    chosen = texts.join(ids.hint("merge"), "id", "left_semi")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    # Spark itself would decide by the size of compressed files, here and in the joins below.
+    chosen = texts.join(ids.hint("broadcast" if ids.count() <= SENT_IDS else "merge"), "id", "left_semi")
     sets = stored(chosen.mapInPandas(_with_sets(words, classes, percent), "id long, shingles binary, leads binary"), "candidate-sets")
     sides = [sets.select(F.col("id").alias(c), F.col("leads").alias(f"{c}_leads"), F.octet_length("shingles").alias(f"{c}_bytes")) for c in "ab"]
     both = pairs.join(sides[0].hint("merge"), "a").join(sides[1].hint("merge"), "b")
