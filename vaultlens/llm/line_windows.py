@@ -91,7 +91,7 @@ def _anchors(text: Column) -> Column:
         return _bound(
             around,
             lambda a: F.struct(
-                F.xxhash64(*_run(hashes, i, ANCHOR)).alias("h1"),
+                F.xxhash64(F.slice(hashes, i + 1, ANCHOR)).alias("h1"),
                 F.lit(0).cast("long").alias("h2"),
                 F.xxhash64(a).alias("around"),
                 first.alias("first"),
