@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -13,7 +14,7 @@ RAW_TABLES = ("customers", "accounts", "loans", "bank_transactions", "branches",
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in filter(lambda name: os.path.exists(f"{folder}/{name}.parquet"), RAW_TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).df()
 
