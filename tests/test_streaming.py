@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from vaultlens.model import RAW_SCHEMAS
 from vaultlens.streaming.transactions import (
+    TOTALS_SCHEMA,
     _keep_new,
+    _read_batches,
     start_transaction_stream,
     stored_transactions,
+    summed_totals,
     transaction_daily_totals,
     transaction_stream_ingest,
 )
@@ -121,6 +124,23 @@ def test_a_finished_batch_is_not_stored_again(spark, scratch):
     assert stored_transactions(spark, out).count() == 2
 
 
+def test_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
+    """Every batch repeats a transaction of the one before, and the last one comes again after a stop."""
+    monkeypatch.setattr("vaultlens.streaming.transactions.MERGED", 3)
+    out = os.path.join(scratch, "table")
+    save = _keep_new(out, "stream")
+    for epoch in range(13):
+        batch = spark.createDataFrame([_arrived(epoch, epoch), _arrived(epoch + 1, epoch + 1)], RAW_SCHEMAS["transactions"])
+        save(batch, epoch)
+    save(spark.createDataFrame([_arrived(99, 99)], RAW_SCHEMAS["transactions"]), 12)
+    stored = stored_transactions(spark, out)
+    assert sorted(r["transaction_id"] for r in stored.collect()) == [f"TXN{i:04d}" for i in range(14)]
+    # 13 batches: one folder of nine, one of three and one of one.
+    assert len({os.path.dirname(f) for f in stored.inputFiles()}) == 3
+    totals = summed_totals(_read_batches(spark, out, "totals", TOTALS_SCHEMA))
+    assert [(r["txn_count"], r["total_amount"]) for r in totals.collect()] == [(14, 14.0)]
+
+
 def test_feed_as_one_file_or_folder(spark, scratch):
     feed = os.path.join(scratch, "feed")
     _write(spark, scratch, "feed", [_arrived(i, i) for i in range(5)])
