@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from vaultlens.llm.shingle_join import join_similar
+from vaultlens.llm.shingle_join import COUNTERS, ORDERS, join_similar, leading, most_common
 
 
 def _shingles(text, words):
@@ -50,6 +51,18 @@ def test_matches_a_comparison_of_all_pairs(documents, words, percent):
     assert got == _expected(texts, words, percent)
 
 
+def test_no_set_shares_more_than_its_leading_shingles_allow():
+    rng, classes = np.random.default_rng(1), np.zeros(COUNTERS, np.uint8)
+    for share in (0.5, 0.8, 0.85, 0.9, 1.0) * 20:
+        pool = rng.integers(0, 1 << 63, 400, np.uint64)
+        common = int(200 * share)
+        a, b = pool[:200], np.r_[pool[:common], pool[200 : 400 - common]]
+        for order in range(ORDERS):
+            left, right = ((leading(x, classes, order, 85) >> np.uint64(32)).astype(np.uint32) for x in (a, b))
+            bound = most_common(left, right, len(a), len(b))
+            assert bound >= common or 185 * common < 85 * 400
+
+
 def test_odd_rows(odd_documents):
     got = sorted(map(tuple, join_similar(odd_documents).collect()), key=str)
     assert got == sorted([(1, 0, 1), (2, 0, 2), (3, 56, 3), (3, 56, 3), (None, 56, None), (4, 1, 4), (5, 0, 5)], key=str)

@@ -108,12 +108,12 @@ def _listed(words: int, classes: np.ndarray, percent: int) -> Callable[[Batches]
 
 
 def _with_sets(words: int, classes: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
-    """(id, shingles, leads): whole sets, and their leading shingles under the further orders."""
+    """(id, shingles, leads): whole sets, and the upper halves of their leading ranks under every order."""
 
     def write(batches: Batches) -> Batches:
         for batch in batches:
             sets = [shingle_set(text, words) for text in batch["text"]]
-            leads = [b"".join(leading(s, classes, order, percent).tobytes() for order in range(1, ORDERS)) for s in sets]
+            leads = [b"".join((leading(s, classes, order, percent) >> np.uint64(32)).astype(np.uint32).tobytes() for order in range(ORDERS)) for s in sets]
             yield pd.DataFrame({"id": batch["id"], "shingles": [s.tobytes() for s in sets], "leads": leads})
 
     return write
@@ -124,19 +124,28 @@ def _can_reach(percent: int, n: Column, at: Column, other_n: Column, other_at: C
     return (100 + percent) * F.least(n - at, other_n - other_at) >= percent * (n + other_n)
 
 
+def most_common(left: np.ndarray, right: np.ndarray, n: int, m: int) -> int:
+    """The most shingles that two sets of n and m can share, by the leading ranks of both; 0 if none of those agree.
+
+    Below the smaller of the last ranks every shingle of either set is seen, so what one lacks there
+    is lost for good. Edits leave rare shingles, which lead; so little is left to guess.
+    """
+    if not np.isin(left, right).any():
+        return 0
+    end = min(left[-1], right[-1])
+    left, right = left[left < end], right[right < end]
+    return int(np.isin(left, right).sum()) + min(n - len(left), m - len(right))
+
+
 def _agreeing(percent: int):
-    """Whether two sets share leading shingles, early enough, under each of the further orders."""
+    """Whether two sets can be similar enough by their leading shingles under each of the orders."""
 
     @F.pandas_udf(T.BooleanType())
     def agree(a: pd.Series, a_bytes: pd.Series, b: pd.Series, b_bytes: pd.Series) -> pd.Series:
         found = []
-        for x, x_bytes, y, y_bytes in zip(a, a_bytes, b, b_bytes, strict=True):
-            left, right = (np.frombuffer(lead, np.uint64).reshape(ORDERS - 1, -1) for lead in (x, y))
-            n, m, holds = x_bytes // 8, y_bytes // 8, True
-            for own, other in zip(left, right, strict=True):
-                common, i, j = np.intersect1d(own, other, return_indices=True)
-                holds = holds and len(common) > 0 and bool((100 + percent) * min(n - i[0], m - j[0]) >= percent * (n + m))
-            found.append(holds)
+        for x, n, y, m in zip(a, a_bytes // 8, b, b_bytes // 8, strict=True):
+            orders = zip(*(np.frombuffer(leads, np.uint32).reshape(ORDERS, -1) for leads in (x, y)), strict=True)
+            found.append(all((100 + percent) * most_common(left, right, n, m) >= percent * (n + m) for left, right in orders))
         return pd.Series(found, dtype="bool")
 
     return agree
@@ -156,7 +165,7 @@ def _similar(percent: int):
 
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, classes: np.ndarray, percent: int) -> DataFrame:
-    """The pairs (a, b) that the further orders leave and whose whole sets are similar enough."""
+    """The pairs (a, b) that all orders leave and whose whole sets are similar enough."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
     # Spark itself would decide by the size of compressed files, here and in the joins below.
     chosen = texts.join(ids.hint("broadcast" if ids.count() <= SENT_IDS else "merge"), "id", "left_semi")
