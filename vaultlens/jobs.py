@@ -16,7 +16,9 @@ from .functions.text import format_percentage as _format_percentage
 from .generation import initialize, synthetic
 from .model import RAW_NAMES, Tables
 from .operators import (
+    attrition,
     balance,
+    behaviour,
     cleaning,
     default_model,
     earnings,
@@ -483,3 +485,14 @@ def credit_loss_distribution(spark, root) -> DataFrame:
 
 def publish_filtered_pages(spark, root) -> DataFrame:
     return choices.publish_filtered_pages(_t(spark, root), "vaultlens_choices", _out(spark, "choices"))
+
+
+# What customers do, and what they will probably do. Asking for the shared folder sets one on a local master.
+def customer_attrition_scores(spark, root) -> DataFrame:
+    shared_dir(spark)
+    return attrition.attrition_scores(_t(spark, root))
+
+
+def customer_behaviour_groups(spark, root) -> DataFrame:
+    shared_dir(spark)
+    return behaviour.behaviour_groups(_t(spark, root))
