@@ -63,6 +63,31 @@ def test_card_numbers_beside_other_numbers(documents):
     assert got[3].startswith("2 ") and got[4].startswith("2024 ") and got[4].endswith(" 123") and got[7].startswith("12 ")
 
 
+def test_one_value_has_one_pseudonym_in_every_layout(documents):
+    """All numbers are made up for the test; the last two are no dates."""
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "411 1111 1111 11111"]
+    phones = ["+1 (017) 555-7713", "017-555-7713", "017.555.7713"]
+    dates = ["1999-12-31", "31/12/1999", "31.12.1999", "31-12-1999"]
+    docs = documents(*cards, *phones, *dates, "12/31/1999", "31/31/1999", "12/31-1999")
+    got = [r["text"] for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    digits = lambda x: "".join(filter(str.isdigit, x))
+    assert len({digits(x) for x in got[:4]}) == 1 and len({digits(x)[-10:] for x in got[4:7]}) == 1
+    year, month, day = got[7].split("-")
+    assert got[8:12] == [f"{day}/{month}/{year}", f"{day}.{month}.{year}", f"{day}-{month}-{year}", f"{month}/{day}/{year}"]
+    assert got[12:] == ["31/31/1999", "12/31-1999"]
+    for old, new in zip([*cards, *phones, *dates], got, strict=False):
+        assert old != new and [c.isdigit() for c in old][:3] == [c.isdigit() for c in new][:3] and len(old) == len(new)
+
+
+def test_the_key_is_not_in_the_plan(documents, capsys):
+    docs = pseudonymise(documents("4111111111111111"), "made-up-key")
+    docs.collect()
+    docs.explain("extended")
+    docs.explain("formatted")
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "made-up-key" not in plans
+
+
 def test_pipeline(spark, data_root):
     root, docs = f"{data_root}/sf0.001", None
     docs = spark.read.parquet(f"{root}/documents.parquet")
