@@ -88,6 +88,16 @@ def test_mixture_repeats_small_sources_within_the_limit(spark, documents, odd_do
     assert exponent_for_entropy(half, 0.3251) == pytest.approx(1.0, abs=0.01)
 
 
+def test_mixture_of_a_given_size_keeps_the_limit(documents):
+    """Three sources; the smallest would be read far more often without the limit."""
+    docs = documents(*[(i, "a b c", "large" if i < 70 else "middle" if i < 95 else "small") for i in range(100)])
+    for budget, limit in ((400, 3.0), (600, 2.0), (200, 1.0)):
+        got = mix_sources(docs, max_repetition=limit, budget=budget).groupBy("source", "doc_id").count().toPandas()
+        assert abs(4 * got["count"].sum() - budget) <= 12 and got["count"].max() <= limit
+    with pytest.raises(ValueError):
+        mix_sources(docs, max_repetition=2.0, budget=1000)
+
+
 def test_capacity_is_the_least_possible():
     rng = random.Random(9)
     for _ in range(100):

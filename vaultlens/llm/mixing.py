@@ -36,6 +36,22 @@ def exponent_for_repetition(smallest: int, largest: int, limit: float) -> float:
     return _bisect(lambda e: (smallest / largest) ** (e - 1) <= limit)
 
 
+def exponent_for_budget(sources: DataFrame, limit: float, budget: int) -> float:
+    """The flattest exponent at which a mixture of ``budget`` tokens repeats no source more than
+    ``limit`` times, from a table of source tokens. Each step is one aggregate over the sources."""
+    smallest, whole = sources.agg(F.min("tokens"), F.sum("tokens")).first()
+    if whole is None:
+        return 1.0
+    if budget > limit * whole:
+        raise ValueError(f"{budget} tokens cannot be had from {whole} without repeating a source more than {limit} times")
+
+    def within(exponent: float) -> bool:
+        weights = sources.agg(F.sum(F.pow(F.col("tokens") / smallest, F.lit(exponent)))).first()[0]
+        return budget / weights <= limit * smallest
+
+    return _bisect(within)
+
+
 def exponent_for_entropy(sources: DataFrame, entropy: float) -> float:
     """The exponent whose weights have the given entropy in nats, from a table of source tokens.
 
@@ -60,7 +76,7 @@ def _entropy(total: float, logs: float, exponent: float) -> float:
 
 def mix_sources(
     docs: DataFrame,
-    max_repetition: float | None = 2.0,
+    max_repetition: float = 2.0,
     entropy: float | None = None,
     budget: int | None = None,
     seed: int = 0,
@@ -73,7 +89,8 @@ def mix_sources(
     A source's weight is its share of all tokens to the power of an exponent, made to sum to 1.
     The exponent is bisected to meet ``entropy`` (in nats) if given, else to repeat no source more
     than ``max_repetition`` times. A document counts its words and one end mark. The mixture has
-    ``budget`` tokens; by default as many as let every document be read at least once.
+    ``budget`` tokens; by default as many as let every document be read at least once. A budget that
+    cannot be had within the limit is refused.
 
     Each reading of a source is a new permutation of its documents, laid out over blocks of
     BLOCK_TOKENS in proportion to the weights. Returns one row per document and reading: id,
@@ -91,7 +108,12 @@ def mix_sources(
     smallest, largest, whole = sources.agg(F.min("tokens"), F.max("tokens"), F.sum("tokens")).first()
     if whole is None:
         smallest = largest = whole = 1
-    exponent = exponent_for_entropy(sources, entropy) if entropy is not None else exponent_for_repetition(smallest, largest, max_repetition)
+    if entropy is not None:
+        exponent = exponent_for_entropy(sources, entropy)
+    elif budget is not None:
+        exponent = exponent_for_budget(sources, max_repetition, budget)
+    else:
+        exponent = exponent_for_repetition(smallest, largest, max_repetition)
 
     weight = F.pow(F.col("tokens") / largest, F.lit(exponent))
     weights = sources.agg(F.sum(weight)).first()[0] or 1.0
