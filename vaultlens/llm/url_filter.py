@@ -84,17 +84,19 @@ def _passes(words: np.ndarray, level: int):
 def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """A cascade that tells the ``listed`` keys from all others in ``universe`` (columns ``key``).
 
-    Listed keys outside the universe are left out. Repeated and null keys do not matter. The
-    filters grow with the number of listed keys, not with the universe.
+    Repeated and null keys do not matter, nor do listed keys outside the universe. The filters grow
+    with the number of listed keys, not with the universe. The universe is read once, through the
+    first filter; only the few keys that pass it are shuffled and compared with the list.
     """
-    keys = universe.where("key is not null").distinct()
-    marked = stored(keys.join(listed.select("key", F.lit(True).alias("listed")).distinct(), "key", "left"), "filter-keys")
-    inside, outside = marked.where("listed").select("key"), marked.where("listed is null").select("key")
+    inside, outside = stored(listed.select("key").where("key is not null").distinct(), "listed-keys"), universe.select("key").where("key is not null")
     levels: list[np.ndarray] = []
     while count := inside.count():
         level, words = len(levels), _filter_words(inside, len(levels), count)
         levels.append(words)
-        inside, outside = stored(outside.where(_passes(words, level)("key")), "false-positives"), inside
+        passed = outside.where(_passes(words, level)("key"))
+        if level == 0:
+            passed = passed.distinct().join(inside, "key", "left_anti")
+        inside, outside = stored(passed, "false-positives"), inside
     return Cascade(levels)
 
 
