@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from vaultlens.llm.shingle_join import COUNTERS, ORDERS, join_similar, leading, most_common
+from vaultlens.llm.shingle_join import COUNTERS, ORDERS, join_similar, leading, least_difference, most_common, parity_map
 
 
 def _shingles(text, words):
@@ -63,6 +63,18 @@ def test_no_set_shares_more_than_its_leading_shingles_allow():
             assert bound >= common or 185 * common < 85 * 400
 
 
+def test_parity_maps_never_exceed_the_difference():
+    rng = np.random.default_rng(2)
+    for n, m in [(1, 1), (1, 900), (64, 65), (300, 310), (1000, 1000), (5000, 70)] * 10:
+        pool = rng.integers(0, 1 << 63, n + m, np.uint64)
+        common = int(rng.integers(0, min(n, m) + 1))
+        a, b = pool[:n], np.r_[pool[:common], pool[n : n + m - common]]
+        found = least_difference(parity_map(a), parity_map(b))
+        assert found <= n + m - 2 * common
+        assert found == least_difference(parity_map(b), parity_map(a))
+    assert least_difference(parity_map(pool), parity_map(pool)) == 0
+
+
 def test_odd_rows(odd_documents):
     got = sorted(map(tuple, join_similar(odd_documents).collect()), key=str)
     assert got == sorted([(1, 0, 1), (2, 0, 2), (3, 56, 3), (3, 56, 3), (None, 56, None), (4, 1, 4), (5, 0, 5)], key=str)

@@ -2,7 +2,8 @@
 
 Two sets of similarity 0.85 must share one of the first 15 % of their shingles in any order that is
 the same for all documents. With rare shingles first, passages that many documents share bring
-hardly any together. Further orders must agree before whole sets are compared.
+hardly any together. Further orders must agree before whole sets are compared, and so must a bitmap
+of each set, a hundredth of its size, that bounds how alike two sets can be.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
@@ -37,6 +38,25 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - (COUNTERS - 1).bit_length())).astype(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> bytes:
+    """A bit for each place that shingles fall on: whether an odd number of them does.
+
+    There are as many places as shingles or up to twice as many, a power of two and at least 64.
+    """
+    places = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A number of shingles that stand in only one of two sets at the least, by their parity maps.
+
+    A shingle of both sets changes no bit of the difference, and any other changes one.
+    """
+    short, long = sorted((np.frombuffer(m, np.uint64) for m in (one, other)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
 def _measured(words: int) -> Callable[[Batches], Batches]:
     """A row for each document, and at the end of a task the counters that its shingles raised."""
 
@@ -46,12 +66,13 @@ def _measured(words: int) -> Callable[[Batches], Batches]:
             sets = [shingle_set(text, words) for text in batch["text"]]
             np.add.at(counts, _counter(np.concatenate([*sets, np.empty(0, np.uint64)])), 1)
             keys = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            yield batch[["id", "has_id"]].assign(n_shingles=[len(s) for s in sets], set_key=keys, raised=None)
+            maps = [parity_map(s) if len(s) else None for s in sets]
+            yield batch[["id", "has_id"]].assign(n_shingles=[len(s) for s in sets], set_key=keys, parity=maps, raised=None)
         at = np.flatnonzero(counts)
         for i in range(0, len(at), 1 << 14):
             part = at[i : i + (1 << 14)]
             raised = [{"counter": c, "n": n} for c, n in zip(part.tolist(), counts[part].tolist(), strict=True)]
-            yield pd.DataFrame({"id": [0], "has_id": False, "n_shingles": 0, "set_key": None, "raised": [raised]})
+            yield pd.DataFrame({"id": [0], "has_id": False, "n_shingles": 0, "set_key": None, "parity": None, "raised": [raised]})
 
     return measure
 
@@ -137,6 +158,17 @@ def most_common(left: np.ndarray, right: np.ndarray, n: int, m: int) -> int:
     return int(np.isin(left, right).sum()) + min(n - len(left), m - len(right))
 
 
+def _near(percent: int):
+    """Whether two sets can be similar enough by their parity maps."""
+
+    @F.pandas_udf(T.BooleanType())
+    def near(a: pd.Series, b: pd.Series, shingles: pd.Series) -> pd.Series:
+        found = [(100 + percent) * least_difference(x, y) <= (100 - percent) * n for x, y, n in zip(a, b, shingles, strict=True)]
+        return pd.Series(found, dtype="bool")
+
+    return near
+
+
 def _agreeing(percent: int):
     """Whether two sets can be similar enough by their leading shingles under each of the orders."""
 
@@ -164,8 +196,11 @@ def _similar(percent: int):
     return similar
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, classes: np.ndarray, percent: int) -> DataFrame:
-    """The pairs (a, b) that all orders leave and whose whole sets are similar enough."""
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, classes: np.ndarray, percent: int) -> DataFrame:
+    """The pairs (a, b) that parity maps and all orders leave and whose whole sets are similar enough."""
+    maps = [sets.select(F.col("first_id").alias(c), F.col("n_shingles").alias(f"{c}_n"), F.col("parity").alias(f"{c}_map")) for c in "ab"]
+    mapped = pairs.join(maps[0].hint("merge"), "a").join(maps[1].hint("merge"), "b")
+    pairs = stored(mapped.where(_near(percent)("a_map", "b_map", F.col("a_n") + F.col("b_n"))).select("a", "b"), "near-pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
     # Spark itself would decide by the size of compressed files, here and in the joins below.
     chosen = texts.join(ids.hint("broadcast" if ids.count() <= SENT_IDS else "merge"), "id", "left_semi")
@@ -199,17 +234,20 @@ def _open_pairs(members: DataFrame, components: DataFrame, percent: int) -> Data
     """The pairs left to compare where a token's documents are not all connected through its pivot.
 
     Only documents outside the token's largest component meet the others, and only pairs whose
-    common shingle stands early enough leave the join.
+    common shingle stands early enough leave the join. Where the token before it is the same in
+    both documents, they meet there already.
     """
     placed = members.join(components, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
     placed = stored(placed, "placed")
     parts = placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
     split = parts.groupBy("token").agg(F.max_by("component", "size").alias("main"), F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"))
     split = stored(split.where("parts > 1 and size > 2").select("token", "main"), "split-tokens")
-    open_ = stored(placed.join(split, "token"), "open-tokens")
-    others = open_.select("token", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "component")])
+    before = F.lag("token").over(Window.partitionBy("id", "n").orderBy("at"))
+    open_ = stored(placed.join(split, "token").withColumn("before", before), "open-tokens")
+    others = open_.select("token", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "component", "before")])
     met = open_.where("component <> main").join(others.hint("merge"), "token")
     met = met.where("component <> other_component and id <> pivot and other_id <> pivot and (other_component = main or id < other_id)")
+    met = met.where("before is null or other_before is null or before <> other_before")
     reachable = _can_reach(percent, *[F.col(c) for c in ("n", "at", "other_n", "other_at")])
     return met.where(reachable).select(*_pair("id", "other_id")).distinct()
 
@@ -230,12 +268,13 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_co
     key = F.col(id_col).cast("long")
     # With a null among them, pandas would turn the ids into floats.
     texts = docs.select(F.coalesce(key, F.lit(0)).alias("id"), key.isNotNull().alias("has_id"), F.col(text_col).alias("text"))
-    schema = "id long, has_id boolean, n_shingles long, set_key binary, raised array<struct<counter: int, n: long>>"
+    schema = "id long, has_id boolean, n_shingles long, set_key binary, parity binary, raised array<struct<counter: int, n: long>>"
     measured = stored(texts.mapInPandas(_measured(words), schema), "measured")
     texts = texts.where("has_id").select("id", "text")
     classes = frequency_classes(measured)
     sized = measured.where("raised is null")
-    sets = stored(sized.where("has_id and set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id")), "distinct-sets")
+    first = F.min(F.struct(F.col("id").alias("first_id"), "n_shingles", "parity")).alias("first")
+    sets = stored(sized.where("has_id and set_key is not null").groupBy("set_key").agg(first).select("set_key", "first.*"), "distinct-sets")
 
     listed = texts.mapInPandas(_listed(words, classes, percent), "token long, tag long, n long, at long")
     listed = stored(listed, "leading-shingles")
@@ -246,14 +285,14 @@ def join_similar(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_co
 
     reachable = _can_reach(percent, *[F.col(c) for c in ("n", "at", "pivot_n", "pivot_at")])
     pairs = stored(members.where("id <> pivot").where(reachable).select(*_pair("id", "pivot")).distinct(), "pivot-pairs")
-    components = stored(connected_components(_links(pairs, texts, words, classes, percent)), "pivot-components")
+    components = stored(connected_components(_links(pairs, sets, texts, words, classes, percent)), "pivot-components")
     left = stored(_open_pairs(members, components, percent), "open-pairs")
     if not left.isEmpty():
-        more = _links(left, texts, words, classes, percent)
+        more = _links(left, sets, texts, words, classes, percent)
         stars = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = stored(connected_components(stars.unionByName(more)), "components")
 
     groups = sets.join(components, F.col("first_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "first_id").alias("component"))
-    found = sized.drop("raised").join(stored(groups, "set-components"), "set_key", "left")
+    found = sized.drop("raised", "parity").join(stored(groups, "set-components"), "set_key", "left")
     known = [F.when(F.col("has_id"), c) for c in (F.col("id"), F.coalesce("component", "id"))]
     return found.select(known[0].alias(id_col), "n_shingles", known[1].alias("component_id"))
