@@ -3,7 +3,7 @@
 Two sets of similarity 0.85 must share one of the first 15 % of their shingles in any order that is
 the same for all documents. With rare shingles first, passages that many documents share bring
 hardly any together. Further orders must agree before whole sets are compared, and so must a bitmap
-of each set, a hundredth of its size, that bounds how alike two sets can be.
+of each set, at most a thirtieth of its size, that bounds how alike two large sets can be.
 """
 
 from __future__ import annotations
