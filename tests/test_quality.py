@@ -97,3 +97,13 @@ def test_skew_join_equals_plain_join(spark):
         got = skew_join(big, lookup, "k", how)
         want = big.join(lookup, "k", how)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_ingest_shuffles_no_row_for_the_parent_check(spark):
+    """With few unknown keys, only keys are shuffled: the plan of the checked rows has no exchange by key."""
+    t = dirty(spark)
+    rows = ingest.curated_columns(t.transactions, "transactions")
+    checked = tag_rows(rows, "transactions", t.accounts.where("account_id = 'A1'"))
+    assert "hashpartitioning(account_id" not in checked._jdf.queryExecution().executedPlan().toString()
+    reasons = {r["transaction_id"]: r["_reason"] for r in checked.collect()}
+    assert reasons == {"T1": None, "T2": "unknown account_id", "T3": "unknown account_id", "T4": "null account_id"}

@@ -2,9 +2,10 @@
 
 Tables are written in dependency order (customers before accounts and loans, accounts before
 transactions) and each child is validated against its parent *as written*, read back from the
-catalog, so the lineage of a child never re-runs its parent's pipeline. The child-parent
-checks are key joins in which the rows of very busy keys (such as a settlement account) are
-joined by a bounded broadcast instead of through a single shuffle task.
+catalog, so the lineage of a child never re-runs its parent's pipeline. Only the distinct keys
+of a child meet its parent. Its rows are then joined with the keys that have no parent: usually
+few enough for a broadcast, so that the rows are not shuffled again. If there are many, the rows
+of very busy keys (such as a settlement account) are still kept out of a single shuffle task.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from ..model import (
     TRANSACTION_TYPES,
     Tables,
 )
-from ..sources.catalog import ensure_database, replace_table
+from ..sources.catalog import ensure_database, replace_table, stored
 from .skew import skew_join
 
 # Category columns and their canonical spellings; values matching none are kept trimmed.
@@ -76,10 +77,11 @@ def tag_rows(df: DataFrame, table: str, parent: DataFrame | None) -> DataFrame:
     reason = _null_reason(df)
     if parent is not None:
         col, _, pcol = _PARENTS[table]
-        keys = parent.select(F.col(pcol).alias(col)).withColumn("_found", F.lit(True))
-        df = skew_join(df, keys, col, "left")
-        reason = F.coalesce(reason, F.when(F.col("_found").isNull(), F.lit(f"unknown {col}")))
-    return df.withColumn("_reason", reason).drop("_found")
+        keys = df.where(F.col(col).isNotNull()).select(col).distinct()
+        unknown = stored(keys.join(parent.select(F.col(pcol).alias(col)), col, "left_anti"), f"unknown-keys-{table}")
+        df = skew_join(df, unknown.withColumn("_unknown", F.lit(True)), col, "left")
+        reason = F.coalesce(reason, F.when(F.col("_unknown"), F.lit(f"unknown {col}")))
+    return df.withColumn("_reason", reason).drop("_unknown")
 
 
 def quarantine_rows(tagged: DataFrame, table: str) -> DataFrame:
@@ -102,9 +104,9 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
     data, so a lost row shows as a difference. Rerunning replaces the curated tables and the
     quarantine whole.
 
-    Each table is deduplicated, validated and tagged once; the tagged rows are checkpointed to
-    the shared folder, and both the curated table and its quarantine are written from that
-    checkpoint, so the work is not repeated for the two outputs.
+    Each table is deduplicated once, which shuffles its rows once. The distinct rows are stored
+    in the shared folder, and the parent check, the curated table and the quarantine read them
+    from there.
     """
     spark = t.customers.sparkSession
     ensure_database(spark, database, location)
@@ -114,13 +116,13 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
         if tb in _PARENTS:
             parent = spark.table(f"{database}.{CURATED_NAMES[_PARENTS[tb][1]]}")
         raw = getattr(t, tb)
-        once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        tagged = tag_rows(curated_columns(once, tb, "_copies"), tb, parent).checkpoint()
+        once = stored(raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")), f"distinct-{tb}")
+        tagged = tag_rows(curated_columns(once, tb, "_copies"), tb, parent)
         accepted = tagged.where(F.col("_reason").isNull()).drop("_reason", "_copies")
         replace_table(accepted, database, CURATED_NAMES[tb], location)
         rejected.append(quarantine_rows(tagged, tb))
         dropped = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates_dropped")
-        repeats.append(tagged.agg(F.lit(RAW_NAMES[tb]).alias("table_name"), dropped))
+        repeats.append(once.agg(F.lit(RAW_NAMES[tb]).alias("table_name"), dropped))
     replace_table(reduce(DataFrame.unionByName, rejected), database, "quarantine", location)
     quarantined = spark.table(f"{database}.quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")

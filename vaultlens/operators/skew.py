@@ -2,7 +2,7 @@
 
 A shuffle join sends every row of a key to one task, so a settlement account carrying a
 third of all transactions would make one task do a third of the work. The heaviest keys are
-found with a partial aggregate (one row per key per map task), and their rows are joined
+found first, with a partial aggregate (one row per key per map task), and their rows are joined
 against a broadcast of the matching lookup rows instead of through the shuffle. The number
 of hot keys is capped, so the broadcast has a proven size bound; keys beyond the cap keep
 the ordinary path, which is still exact and where adaptive execution's skew-join splitting
@@ -40,13 +40,13 @@ def skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left") ->
 
     ``lookup`` must hold at most one row per key (a dimension or a distinct key set), so the
     broadcast part holds at most two rows per shuffle partition. Supports inner and left joins.
+    The hot keys are looked up at once, not when the result is read.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    hot = hot_keys(big, key).withColumn("_hot", F.lit(True))
-    tagged = big.join(hot.hint("broadcast"), key, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    hot_lookup = lookup.join(hot.hint("broadcast"), key, "left_semi")
-    hot_part = tagged.where(is_hot).drop("_hot").join(hot_lookup.hint("broadcast"), key, how)
-    cold_part = tagged.where(~is_hot).drop("_hot").join(lookup, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = [row[key] for row in hot_keys(big, key).collect()]
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_part = big.where(is_hot).join(lookup.where(is_hot).hint("broadcast"), key, how)
+    return hot_part.unionByName(big.where(~is_hot).join(lookup, key, how))

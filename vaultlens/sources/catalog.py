@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import CURATED_NAMES, CURATED_SCHEMAS, RAW_NAMES, TABLE_ORDER, Tables
+from ..session import shared_dir
 from .tables import table_profile
 
 
@@ -55,6 +56,14 @@ def write_version(df: DataFrame, location: str, name: str) -> str:
     return version
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder as Parquet and read it back.
+
+    Later steps read only the columns they need, and Spark knows the size of the result.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, shared_dir(df.sparkSession), name))
+
+
 def point_table(spark: SparkSession, database: str, name: str, version: str) -> None:
     """Make ``database.name`` read the given version folder (one catalog update)."""
     if not spark.catalog.databaseExists(database):
