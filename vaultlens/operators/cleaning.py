@@ -22,6 +22,9 @@ from ..functions.text import (
 
 UNIQUE_KEY = "vaultlens.unique_key"
 
+#: Transactions that one task deduplicates in memory. A longer feed gets more tasks, not larger ones.
+ROWS_PER_TASK = 1_000_000
+
 
 def has_unique_key(df: DataFrame, key: str) -> bool:
     """Whether the key column is marked as unique (curated tables carry the mark)."""
@@ -69,7 +72,16 @@ def distinct_statements(statements: DataFrame) -> DataFrame:
 
 
 def distinct_transactions(transactions: DataFrame, columns=None) -> DataFrame:
-    """One row per transaction_id (replays are identical rows)."""
+    """One row per transaction_id (replays are identical rows).
+
+    The rows are counted first: a task holds its share of them in memory, so a long feed is dealt
+    over as many tasks as it needs, whatever number of shuffle partitions the session has.
+    """
+    if not has_unique_key(transactions, "transaction_id"):
+        tasks = transactions.count() // ROWS_PER_TASK + 1
+        if tasks > 1:
+            needed = dict.fromkeys(["transaction_id", *(columns or transactions.columns)])
+            transactions = transactions.select(*needed).repartition(tasks, "transaction_id")
     return distinct_rows(transactions, "transaction_id", columns)
 
 
