@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultlens.llm.components import connected_components
 from vaultlens.llm.exact_duplicates import exact_duplicates
-from vaultlens.llm.line_windows import remove_repeated_windows
+from vaultlens.llm.line_windows import _with_mark, remove_repeated_windows
 from vaultlens.llm.near_duplicates import BANDS, ROWS, _least_agreement, near_duplicates
 
 
@@ -130,6 +130,24 @@ def test_every_long_passage_is_found(documents):
     assert got == left
 
 
+def test_passages_match_across_all_white_space(documents):
+    words = [f"w{i}" for i in range(50)]
+    spaces = [" ", "\t", "\n", "\r", "\v", "\f", "  ", "\r\n"]
+    mixed = "".join(w + spaces[i % len(spaces)] for i, w in enumerate(words))
+    got = {r["doc_id"]: r["text"].split() for r in remove_repeated_windows(documents(" ".join(words), f"a {mixed}b")).collect()}
+    assert got == {0: words, 1: ["a", "b"]}
+
+
+def test_only_texts_with_repeated_passages_are_shuffled(spark):
+    """Every marked row is found again, rows without an id stay, and few others are taken for marked."""
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as id", "id * 3 as text_hash")
+    marked = rows.where("id % 10 = 0")
+    got = _with_mark(rows, "id", F.col("text_hash"), marked)
+    assert got.columns == ["id", "text_hash", "_marked"] and got.count() == 20_000
+    assert got.where("id % 10 = 0 and not _marked").count() == 0
+    assert got.where("_marked").count() < 2_100
+
+
 def test_odd_rows(spark, odd_documents, scratch):
     exact = exact_duplicates(spark, _saved(odd_documents, scratch)).collect()
     assert sorted(r["group_size"] for r in exact) == [1, 1, 2, 2, 3, 3, 3]

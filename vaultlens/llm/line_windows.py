@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,13 @@ from .common import stored
 WINDOW = 3
 #: Words from which on a repeated passage is removed, whatever its lines are.
 WORDS = 50
-#: Words hashed at an anchor. Of the first words of any WORDS - ANCHOR + 1 successive anchors the
-#: one with the smallest hash is taken, so equal passages of WORDS words share an anchor at least.
+#: Words hashed at an anchor, half of WORDS. Of the first words of any WORDS - ANCHOR + 1 successive
+#: anchors the one with the smallest hash is taken, so equal passages of WORDS words share an anchor at least.
 ANCHOR = 25
+#: Words in the short runs that the hash of ANCHOR words is made of.
+SHORT = 5
+#: Numbers of 64 bits in the map that tells which documents may have repeated passages (2 MB).
+MAP = 1 << 18
 BLANKS = " \t\r\u000b\f"
 SPACES = BLANKS + "\n"
 
@@ -28,13 +34,24 @@ def _upto(last: Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
+def _words(text: Column) -> Column:
+    # All white space becomes spaces first, and blank text has no words.
+    spaced = reduce(lambda t, space: F.replace(t, F.lit(space), F.lit(" ")), SPACES.replace(" ", ""), text)
+    return F.filter(F.split(spaced, " "), lambda w: w != "")
+
+
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(F.btrim(text, F.lit(SPACES)), r"\s+"), lambda w: F.xxhash64(w))
+    return F.transform(_words(text), lambda w: F.xxhash64(w))
 
 
-def _run(hashes: Column, i: Column, size: int) -> list[Column]:
-    """``size`` elements from ``i`` on. A slice would copy the whole array each time."""
-    return [hashes[i + j] for j in range(size)]
+def _short_runs(hashes: Column) -> Column:
+    """For each word a hash of SHORT words from it on."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + j) for j in range(1, SHORT)]))
+
+
+def _run(short_runs: Column, i: Column) -> Column:
+    """A hash of ANCHOR words from ``i`` on. A slice would copy the whole array each time."""
+    return F.xxhash64(*[short_runs[i + j] for j in range(0, ANCHOR, SHORT)])
 
 
 def _least_ahead(values: Column, size: int) -> Column:
@@ -49,9 +66,9 @@ def _least_ahead(values: Column, size: int) -> Column:
     return _bound(values, lambda values: reach(1, values))
 
 
-def _word_count(line: Column) -> Column:
-    trimmed = F.btrim(line, F.lit(BLANKS))
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+")))
+def _lines_of_words(text: Column) -> Column:
+    """For each word the number of its line."""
+    return F.flatten(F.transform(F.split(text, "\n", -1), lambda line, at: F.array_repeat(at, F.size(_words(line)))))
 
 
 def _solid_lines(text: Column) -> Column:
@@ -63,7 +80,7 @@ def _line_windows(text: Column, size: int) -> Column:
     """Two hashes of every ``size`` consecutive solid lines, with the numbers of the first and last."""
 
     def window(lines: Column, i: Column) -> Column:
-        line = _run(lines, i, size)
+        line = [lines[i + j] for j in range(size)]
         second, whole = F.xxhash64(F.lit("second"), *reversed(line)), F.lit(0).cast("long")
         none = F.lit(None).cast("int").alias("at")
         return F.struct(F.xxhash64(*line).alias("h1"), second.alias("h2"), whole.alias("around"), i.alias("first"), (i + size - 1).alias("last"), none)
@@ -71,10 +88,9 @@ def _line_windows(text: Column, size: int) -> Column:
     return _bound(_solid_lines(text), lambda lines: F.transform(_upto(F.size(lines) - size), lambda i: window(lines, i)))
 
 
-def _in_words(text: Column, spans: Column) -> Column:
-    """Spans of solid lines as spans of words."""
-    line_of = F.flatten(F.transform(_solid_lines(text), lambda line, at: F.array_repeat(at, F.size(F.split(line, r"\s+")))))
-    begins = _bound(line_of, lambda of: F.filter(_upto(F.size(of)), lambda i: (i == 0) | (i == F.size(of)) | (F.get(of, i) != F.get(of, i - 1))))
+def _in_words(line_of: Column, spans: Column) -> Column:
+    """Spans of solid lines as spans of words, from the line of each word."""
+    begins = F.filter(_upto(F.size(line_of)), lambda i: (i == 0) | (i == F.size(line_of)) | (F.get(line_of, i) != F.get(line_of, i - 1)))
     return _bound(begins, lambda b: F.transform(spans, lambda s: F.struct(b[s["first"]].alias("first"), (b[s["last"] + 1] - 1).alias("last"))))
 
 
@@ -85,33 +101,29 @@ def _anchors(text: Column) -> Column:
     ``around`` are hashes of.
     """
 
-    def anchor(hashes: Column, i: Column) -> Column:
-        first = F.greatest(i - (WORDS - ANCHOR), F.lit(0))
-        around = F.struct((i - first).alias("before"), F.slice(hashes, first + 1, i + WORDS - first).alias("words"))
-        return _bound(
-            around,
-            lambda a: F.struct(
-                F.xxhash64(F.slice(hashes, i + 1, ANCHOR)).alias("h1"),
-                F.lit(0).cast("long").alias("h2"),
-                F.xxhash64(a).alias("around"),
-                first.alias("first"),
-                (first + F.size(a["words"]) - 1).alias("last"),
-                i.alias("at"),
-            ),
+    def anchor(runs: Column, i: Column) -> Column:
+        first, last = F.greatest(i - (WORDS - ANCHOR), F.lit(0)), F.least(i + WORDS, F.size(runs)) - 1
+        return F.struct(
+            _run(runs, i).alias("h1"),
+            F.lit(0).cast("long").alias("h2"),
+            # With the anchor between them, these two runs hold all words from first to last.
+            F.xxhash64(i - first, last - i, _run(runs, first), _run(runs, last - ANCHOR + 1)).alias("around"),
+            first.alias("first"),
+            last.alias("last"),
+            i.alias("at"),
         )
 
-    def anchors(hashes: Column) -> Column:
+    def places(hashes: Column) -> Column:
         # The position in the lower half makes the first of equal hashes the smallest.
         ranked = F.transform(hashes, lambda h, i: F.shiftleft(h, 32) + i)
         chosen = F.slice(_least_ahead(ranked, WORDS - ANCHOR + 1), 1, F.greatest(F.size(hashes) - WORDS + 1, F.lit(0)))
-        places = F.transform(F.array_distinct(chosen), lambda r: r.bitwiseAND(0xFFFFFFFF).cast("int"))
-        return F.transform(places, lambda i: anchor(hashes, i))
+        return F.transform(F.array_distinct(chosen), lambda r: r.bitwiseAND(0xFFFFFFFF).cast("int"))
 
-    return _bound(_word_hashes(text), anchors)
+    return _bound(_word_hashes(text), lambda hashes: _bound(_short_runs(hashes), lambda runs: F.transform(places(hashes), lambda i: anchor(runs, i))))
 
 
 def _passages(text: Column, anchors: Column) -> Column:
-    """Two hashes of every WORDS consecutive words that hold one of the anchors, with the position of the first."""
+    """Every WORDS consecutive words that hold one of the anchors: hashes of both halves, and the position of the first."""
 
     def starts(anchors: Column, words: Column) -> Column:
         def reached(anchor: Column, i: Column) -> Column:
@@ -121,11 +133,12 @@ def _passages(text: Column, anchors: Column) -> Column:
 
         return F.flatten(F.transform(anchors, reached))
 
-    def passage(words: Column, i: Column) -> Column:
-        return _bound(F.array(*_run(words, i, WORDS)), lambda p: F.struct(F.xxhash64(p).alias("h1"), F.hash(p).alias("h2"), i.alias("first")))
+    def passage(runs: Column, i: Column) -> Column:
+        return F.struct(_run(runs, i).alias("h1"), _run(runs, i + ANCHOR).alias("h2"), i.alias("first"))
 
     return _bound(
-        _word_hashes(text), lambda words: F.transform(_bound(F.array_sort(anchors), lambda a: starts(a, F.size(words))), lambda i: passage(words, i))
+        _bound(_word_hashes(text), _short_runs),
+        lambda runs: F.transform(_bound(F.sort_array(anchors), lambda a: starts(a, F.size(runs))), lambda i: passage(runs, i)),
     )
 
 
@@ -139,6 +152,23 @@ def _with_origin(windows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return windows.join(stored(repeated.drop("n"), name), keys)
 
 
+def _with_mark(rows: DataFrame, id_col: str, hash_col: Column, marked: DataFrame) -> DataFrame:
+    """The rows with ``_marked``, which is true for all in ``marked`` (id, text_hash) and for a few others.
+
+    The answer comes from a map of fixed size, so that only marked texts need a shuffle to meet
+    what was found in them. The more documents are marked, the more others are taken for such.
+    """
+    spark, place, bit = rows.sparkSession, F.col("_place"), F.shiftrightunsigned("_place", 58).cast("int")
+    bits = marked.select(F.xxhash64("id", "text_hash").alias("_place")).select(
+        place.bitwiseAND(MAP - 1).alias("_number"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bits")
+    )
+    every = spark.range(MAP).select(F.col("id").alias("_number"), F.lit(0).cast("long").alias("_bits"))
+    found = every.union(bits).groupBy("_number").agg(F.bit_or("_bits").alias("_bits"))
+    placed = rows.withColumn("_place", F.xxhash64(id_col, hash_col))
+    held = placed.join(F.broadcast(found), place.bitwiseAND(MAP - 1) == F.col("_number"))
+    return held.withColumn("_marked", F.getbit("_bits", bit) == 1).drop("_place", "_number", "_bits")
+
+
 def repeated_places(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_hash, lines, words, starts): where later occurrences of repeated passages stand.
 
@@ -166,7 +196,8 @@ def repeated_places(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
 
     # Never broadcast: the positions are many times larger in memory than in their files, by whose
     # size Spark would decide.
-    anchored = texts.join(marks.where(F.size("anchors") > 0).select("id", "text_hash", "anchors").hint("merge"), ["id", "text_hash"])
+    anchors = marks.where(F.size("anchors") > 0).select("id", "text_hash", "anchors")
+    anchored = _with_mark(texts, "id", F.col("text_hash"), anchors).where("_marked").join(anchors.hint("merge"), ["id", "text_hash"])
     passages = anchored.select("id", "text_hash", F.explode(_passages(F.col("text"), F.col("anchors"))).alias("p"))
     passages = stored(passages.select("id", "text_hash", "p.*"), "passages")
     single = _with_origin(passages, ["h1", "h2"], "repeated-passages").where(_place() > F.col("origin"))
@@ -186,7 +217,7 @@ def _covered(spans: Column) -> Column:
 
         return F.flatten(F.transform(spans, words))
 
-    return _bound(F.array_sort(spans), own)
+    return _bound(F.sort_array(spans), own)
 
 
 def _runs(words: Column) -> Column:
@@ -196,14 +227,14 @@ def _runs(words: Column) -> Column:
     return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
 
-def _without(text: Column, covered: Column) -> Column:
+def _without(text: Column, line_of: Column, covered: Column) -> Column:
     """(text, lines): the text without the covered words, and the number of lines that lost any.
 
     Lines that lose all their words go with their line break, and so do blank lines between them.
     """
     # Each piece is a word with the white space after it. The first piece has no word, and line
     # breaks around the text make its first and last line like the others.
-    pieces = F.split(F.concat(F.lit("\n"), text, F.lit("\n")), r"(?<=\s)(?=\S)")
+    pieces = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"\S*\s+"), F.lit(0))
 
     def space(piece: Column) -> Column:
         return F.substr(piece, F.length(F.rtrim(piece, F.lit(SPACES))) + 1)
@@ -224,7 +255,7 @@ def _without(text: Column, covered: Column) -> Column:
         whole = F.concat(F.array_join(F.transform(gaps, upto), ""), F.array_join(rest, ""))
         return _bound(whole, lambda t: F.substr(t, F.lit(2), F.greatest(F.length(t) - 2, F.lit(0))))
 
-    def touched(line_of: Column, gaps: Column) -> Column:
+    def touched(gaps: Column) -> Column:
         """Lines with a covered word, and the blank ones inside a run of covered words."""
 
         def lines(gap: Column, i: Column) -> Column:
@@ -233,10 +264,9 @@ def _without(text: Column, covered: Column) -> Column:
 
         return F.aggregate(F.transform(gaps, lines), F.lit(0), lambda a, b: a + b)
 
-    line_of = F.flatten(F.transform(F.split(text, "\n", -1), lambda line, at: F.array_repeat(at, _word_count(line))))
-    gaps = _bound(F.array_sort(covered), _runs)
-    parts = F.struct(pieces.alias("pieces"), line_of.alias("line_of"), gaps.alias("gaps"))
-    return _bound(parts, lambda p: F.struct(rebuilt(p["pieces"], p["gaps"]).alias("text"), touched(p["line_of"], p["gaps"]).alias("lines")))
+    gaps = _bound(F.sort_array(covered), _runs)
+    parts = F.struct(pieces.alias("pieces"), gaps.alias("gaps"))
+    return _bound(parts, lambda p: F.struct(rebuilt(p["pieces"], p["gaps"]).alias("text"), touched(p["gaps"]).alias("lines")))
 
 
 def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,12 +287,19 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW, id_col: str = "
     text = F.col(text_col)
     same = (F.col(id_col) == F.col("_covered_id")) & (F.xxhash64(text) == F.col("_covered_hash"))
     passages = F.transform("_starts", lambda i: F.struct(i.alias("first"), (i + WORDS - 1).alias("last")))
-    covered = F.array_union(_covered(_in_words(text, F.col("_lines"))), F.array_union(_covered(F.col("_words")), _covered(passages)))
-    left = F.when(F.col("_covered_id").isNotNull(), _bound(covered, lambda c: _without(text, c)))
+
+    def covered(line_of: Column) -> Column:
+        return F.array_union(_covered(_in_words(line_of, F.col("_lines"))), F.array_union(_covered(F.col("_words")), _covered(passages)))
+
+    without = _bound(_lines_of_words(text), lambda line_of: _bound(covered(line_of), lambda c: _without(text, line_of, c)))
+    left = F.when(F.col("_covered_id").isNotNull(), without)
     columns = [c for c in docs.columns if c != "lines_removed"]
     # Never broadcast, as above.
-    joined = docs.join(found.hint("merge"), same, "left").select(*columns, left.alias("_left"))
-    return joined.select(
+    changing = found.select(F.col("_covered_id").alias("id"), F.col("_covered_hash").alias("text_hash"))
+    marked = _with_mark(docs.select(*columns), id_col, F.xxhash64(text), changing)
+    joined = marked.where("_marked").join(found.hint("merge"), same, "left").select(*columns, left.alias("_left"))
+    changed = joined.select(
         *[F.coalesce("_left.text", text).alias(c) if c == text_col else F.col(c) for c in columns],
         F.coalesce("_left.lines", F.lit(0)).alias("lines_removed"),
     )
+    return changed.union(marked.where("not _marked").select(*columns, F.lit(0).alias("lines_removed")))
