@@ -77,6 +77,28 @@ def test_ingest_laws_and_rerun(spark, scratch):
     assert again == first
 
 
+def test_ingest_reads_each_input_row_once(spark, scratch):
+    t = dirty(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    feed = spark.createDataFrame(t.transactions.rdd.mapPartitions(counting), t.transactions.schema)
+    found = ingest_bank_tables(t.with_(transactions=feed), "ingest_once_db", scratch)
+    assert {r["table_name"]: r["rows_read"] for r in found.collect()}["bank_transactions"] == 5
+    assert read.value == 5
+
+
+def test_ingest_of_empty_tables_and_null_keys(spark, scratch):
+    rows = [(None, None, None, None), (None, None, None, None), ("C1", "Peru", "retail", None)]
+    found = ingest_bank_tables(tables(spark, customers=rows), "ingest_empty_db", scratch).collect()
+    assert {tuple(r) for r in found if r["table_name"] == "customers"} == {("customers", 3, 1, 2, 0)}
+    assert len(found) == 6 and all(tuple(r)[1:] == (0, 0, 0, 0) for r in found if r["table_name"] != "customers")
+
+
 def test_ingest_shows_a_lost_row(spark, scratch, monkeypatch):
     """A fault that loses an account on its way is not reported as a duplicate."""
     monkeypatch.setattr(ingest, "tag_rows", lambda df, table, parent: tag_rows(df, table, parent).where("_copies > 1 or _reason is null"))
@@ -93,8 +115,8 @@ def test_skew_join_equals_plain_join(spark):
     lookup = spark.range(0, 400).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
     lookup = lookup.unionByName(spark.createDataFrame([("HOT", -1)], "k string, v long"))
     assert [r["k"] for r in hot_keys(big, "k", min_share=0.01).collect()] == ["HOT"]
-    for how in ("left", "inner"):
-        got = skew_join(big, lookup, "k", how)
+    for how, most_broadcast in (("left", 0), ("inner", 0), ("left", 400), ("left", 401), ("inner", 401)):
+        got = skew_join(big, lookup, "k", how, most_broadcast)
         want = big.join(lookup, "k", how)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got.select(*want.columns)).count() == 0
 

@@ -48,6 +48,9 @@ _PARENTS = {
     "transactions": ("account_id", "accounts", "account_id"),
 }
 
+#: So many keys without a parent are broadcast at most: a few megabytes, whatever the input.
+MOST_BROADCAST = 100_000
+
 INGEST_ORDER = ("customers", "branches", "statements", "accounts", "loans", "transactions")
 
 
@@ -79,7 +82,7 @@ def tag_rows(df: DataFrame, table: str, parent: DataFrame | None) -> DataFrame:
         col, _, pcol = _PARENTS[table]
         keys = df.where(F.col(col).isNotNull()).select(col).distinct()
         unknown = stored(keys.join(parent.select(F.col(pcol).alias(col)), col, "left_anti"), f"unknown-keys-{table}")
-        df = skew_join(df, unknown.withColumn("_unknown", F.lit(True)), col, "left")
+        df = skew_join(df, unknown.withColumn("_unknown", F.lit(True)), col, "left", MOST_BROADCAST)
         reason = F.coalesce(reason, F.when(F.col("_unknown"), F.lit(f"unknown {col}")))
     return df.withColumn("_reason", reason).drop("_unknown")
 
@@ -104,40 +107,39 @@ def ingest_bank_tables(t: Tables, database: str, location: str) -> DataFrame:
     data, so a lost row shows as a difference. Rerunning replaces the curated tables and the
     quarantine whole.
 
-    Each table is deduplicated once, which shuffles its rows once. The distinct rows are stored
-    in the shared folder, and the parent check, the curated table and the quarantine read them
-    from there.
+    Each table is read and deduplicated once, which shuffles its rows once. The distinct rows are
+    stored in their curated form in the shared folder, and the parent check, the curated table and
+    the quarantine read them from there. Each stored row knows its number of copies, so the rows
+    read and the repeats are counted there too.
     """
     spark = t.customers.sparkSession
     ensure_database(spark, database, location)
-    rejected, repeats = [], []
+    rejected, counts = [], []
     for tb in INGEST_ORDER:
         parent = None
         if tb in _PARENTS:
             parent = spark.table(f"{database}.{CURATED_NAMES[_PARENTS[tb][1]]}")
         raw = getattr(t, tb)
-        once = stored(raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")), f"distinct-{tb}")
-        tagged = tag_rows(curated_columns(once, tb, "_copies"), tb, parent)
+        once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        rows = stored(curated_columns(once, tb, "_copies"), f"distinct-{tb}")
+        tagged = tag_rows(rows, tb, parent)
         accepted = tagged.where(F.col("_reason").isNull()).drop("_reason", "_copies")
         replace_table(accepted, database, CURATED_NAMES[tb], location)
         rejected.append(quarantine_rows(tagged, tb))
-        dropped = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates_dropped")
-        repeats.append(once.agg(F.lit(RAW_NAMES[tb]).alias("table_name"), dropped))
+        counts.append(
+            rows.agg(
+                F.lit(RAW_NAMES[tb]).alias("table_name"),
+                F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"),
+                F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates_dropped"),
+                F.lit(spark.table(f"{database}.{CURATED_NAMES[tb]}").count()).alias("rows_written"),
+            )
+        )
     replace_table(reduce(DataFrame.unionByName, rejected), database, "quarantine", location)
     quarantined = spark.table(f"{database}.quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")
     )
-    rows = [
-        getattr(t, tb).agg(
-            F.lit(RAW_NAMES[tb]).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.lit(spark.table(f"{database}.{CURATED_NAMES[tb]}").count()).alias("rows_written"),
-        )
-        for tb in INGEST_ORDER
-    ]
-    counts = reduce(DataFrame.unionByName, rows).join(reduce(DataFrame.unionByName, repeats), "table_name")
-    counts = counts.join(quarantined, "table_name", "left").fillna({"rows_quarantined": 0})
-    return counts.select(
+    report = reduce(DataFrame.unionByName, counts).join(quarantined, "table_name", "left")
+    return report.fillna({"rows_quarantined": 0}).select(
         "table_name",
         "rows_read",
         "duplicates_dropped",

@@ -35,15 +35,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> DataFra
     return attach_total(heavy, total, "_total").where(F.col("_n") >= F.col("_total") * min_share).select(key)
 
 
-def skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def skew_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left", most_broadcast: int = 0) -> DataFrame:
     """``big.join(lookup, key, how)`` with the rows of hot keys joined by broadcast.
 
     ``lookup`` must hold at most one row per key (a dimension or a distinct key set), so the
     broadcast part holds at most two rows per shuffle partition. Supports inner and left joins.
     The hot keys are looked up at once, not when the result is read.
+
+    A lookup of at most ``most_broadcast`` rows is broadcast whole. Then no key needs care, and
+    ``big`` is read once. Its rows are counted for this, so give a limit only for a stored lookup.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
+    if most_broadcast and lookup.limit(most_broadcast + 1).count() <= most_broadcast:
+        return big.join(lookup.hint("broadcast"), key, how)
     hot = [row[key] for row in hot_keys(big, key).collect()]
     if not hot:
         return big.join(lookup, key, how)
