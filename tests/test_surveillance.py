@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from statistics import fmean, pstdev
 
 from build import tables
 
+from vaultlens.operators import cleaning
 from vaultlens.operators.surveillance import dormant_accounts, structured_deposits, unusual_transactions
 
 START = dt.date(2024, 1, 1)
@@ -42,6 +44,16 @@ def test_unusual_transactions_match_a_plain_loop(spark):
     assert all(got[k]["history_count"] == n and abs(got[k]["size_limit"] - limit) < 1e-6 * limit for k, (n, limit) in expected.items())
 
 
+def test_unusual_transactions_shuffle_the_feed_once(spark, monkeypatch):
+    """Beside it, only days are shuffled: for the histories, and the unusual ones for the join."""
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    rows = [(f"A{i % 7}", i % 50, float(i % 13), "fee") for i in range(700)] + [("A1", 60, 1e6, "fee")]
+    found = unusual_transactions(tables(spark, transactions=_feed(rows)))
+    assert [r["amount"] for r in found.collect()] == [1e6]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)#.*REPARTITION", plan) == ["account_id"]
+
+
 def test_structured_deposits_match_a_plain_loop(spark):
     rng = random.Random(6)
     owners = {f"A{i}": f"C{i // 3}" for i in range(30)}

unusual_transactions: shuffle the feed once, by account and day

Symptom: The query shuffled 662 MB for 0.10 GB of input.
Evidence: The feed was dealt by transaction id twice, since a filter on the derived size kept Spark from reusing the first shuffle. Its rows were then shuffled again by account and day, once for the daily figures and once for the join with the limits.
Fix: Repeated transactions are copies, so they also meet when rows are dealt by account and day. The daily figures and the join use that one shuffle. Each task gets half as many rows, as more steps run in it.
Effect: at 1 GB of input CPU 1250 -> 1001 s, shuffle 7.61 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.10 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 5967 -> 4179 s, shuffle 48.14 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 6.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1140 -> 850 s, shuffle 7.00 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -71,17 +71,22 @@ def distinct_statements(statements: DataFrame) -> DataFrame:
     return distinct_rows(statements, "month")
 
 
-def distinct_transactions(transactions: DataFrame, columns=None) -> DataFrame:
+def distinct_transactions(transactions: DataFrame, columns=None, dealt_by=None) -> DataFrame:
     """One row per transaction_id (replays are identical rows).
 
     The rows are counted first: a task holds its share of them in memory, so a long feed is dealt
     over as many tasks as it needs, whatever number of shuffle partitions the session has.
+
+    Replays agree in every column, so the rows can also be dealt by ``dealt_by``, some of
+    ``columns``. A grouping or join by these needs no further shuffle then. It runs in the same tasks
+    and holds rows too, so each task gets half as many. All rows that agree in these columns meet in
+    one task: an account alone will not do, as one can hold a large share of the feed.
     """
     if not has_unique_key(transactions, "transaction_id"):
-        tasks = transactions.count() // ROWS_PER_TASK + 1
+        tasks = transactions.count() // (ROWS_PER_TASK // 2 if dealt_by else ROWS_PER_TASK) + 1
         if tasks > 1:
             needed = dict.fromkeys(["transaction_id", *(columns or transactions.columns)])
-            transactions = transactions.select(*needed).repartition(tasks, "transaction_id")
+            transactions = transactions.select(*needed).repartition(tasks, *(dealt_by or ["transaction_id"]))
     return distinct_rows(transactions, "transaction_id", columns)
 
 

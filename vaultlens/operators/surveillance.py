@@ -66,12 +66,14 @@ def unusual_transactions(t: Tables, min_history: int = 10, deviations: float = 4
     rows of limits are joined.
     """
     known = t.transactions.where("account_id is not null and transaction_date is not null and amount is not null")
-    rows = distinct_transactions(known, ["account_id", "transaction_date", "amount"]).withColumn("size", F.abs("amount"))
-    limits = size_histories(rows).where(F.col("history_count") >= min_history)
+    day = ["account_id", "transaction_date"]
+    rows = distinct_transactions(known, [*day, "amount"], dealt_by=day)
+    size = F.abs("amount")
+    limits = size_histories(rows.withColumn("size", size)).where(F.col("history_count") >= min_history)
     limits = limits.withColumn("size_limit", F.col("usual_size") + deviations * F.col("deviation")).where("largest > size_limit")
     return (
-        rows.join(limits, ["account_id", "transaction_date"])
-        .where("size > size_limit")
+        rows.join(limits, day)
+        .where(size > F.col("size_limit"))
         .select("transaction_id", "account_id", "transaction_date", "amount", "history_count", "usual_size", "size_limit")
     )
 
